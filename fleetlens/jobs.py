@@ -336,3 +336,169 @@ def live_changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = changelog.live_changelog_compaction(_writes(spark, data_dir))
     replace_table(spark, compacted, "live_writes_compacted", work_dir(spark, "live"))
     return spark.table("live_writes_compacted")
+
+
+# ---- streaming (run to completion over the record files) -------------------------
+
+RECORDS_GLOB = lake_io.TABLE_FILES["fleet_records"]
+
+
+def _record_stream(data_dir: str):
+    from fleetlens.streaming.source import read_record_files
+
+    return lambda session: read_record_files(session, data_dir, RECORDS_GLOB)
+
+
+def _await(*queries) -> None:
+    from fleetlens.streaming.job import await_pipeline
+
+    await_pipeline(list(queries), until_all=True)
+
+
+def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import cold
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "stream_to_lake")
+    query = cold.stream_to_lake(
+        _record_stream(data_dir)(spark), f"{root}/lake", f"{root}/checkpoint", BACKFILL_TRIGGER
+    )
+    _await(query)
+    return lake_io.read_lake(spark, f"{root}/lake")
+
+
+def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import cold
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "stream_to_table")
+    table = "fleet_events_raw_" + root.rsplit("-", 1)[-1]
+    query = cold.stream_to_table(
+        _record_stream(data_dir)(spark), table, f"{root}/checkpoint", BACKFILL_TRIGGER
+    )
+    _await(query)
+    return spark.table(table)
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import cold
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "stream_dedup")
+    query = cold.stream_to_lake(
+        _record_stream(data_dir)(spark),
+        f"{root}/lake",
+        f"{root}/checkpoint",
+        BACKFILL_TRIGGER,
+        dedup=True,
+    )
+    _await(query)
+    return lake_io.read_lake(spark, f"{root}/lake")
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.schema import RECORD_COLUMNS
+    from fleetlens.streaming import cold
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "quarantine")
+    query = cold.stream_with_quarantine(
+        _record_stream(data_dir)(spark),
+        f"{root}/lake",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+        BACKFILL_TRIGGER,
+    )
+    _await(query)
+    return spark.read.parquet(f"{root}/quarantine").select(*RECORD_COLUMNS, "reason")
+
+
+def _run_hot(spark: SparkSession, data_dir: str, name: str, sinks=None) -> tuple[str, str]:
+    from fleetlens.streaming import hot
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, name)
+    session = hot.hot_session(spark)
+    query = hot.start_live_health(
+        _record_stream(data_dir)(session),
+        f"{root}/changelog",
+        f"{root}/checkpoint",
+        BACKFILL_TRIGGER,
+        extra_sinks=sinks,
+    )
+    _await(query)
+    return root, f"{root}/changelog"
+
+
+def stream_live_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import hot
+
+    _, changelog = _run_hot(spark, data_dir, "stream_live_health")
+    totals = hot.latest_window_totals(hot.read_changelog(spark, changelog))
+    return totals.select(
+        "window_start",
+        "window_end",
+        "platform",
+        "hardware",
+        "build_count",
+        "success_count",
+        "avg_duration_seconds",
+        "success_rate",
+    )
+
+
+def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import hot
+
+    _, changelog = _run_hot(spark, data_dir, "stream_live_snapshot")
+    return hot.live_snapshot(hot.read_changelog(spark, changelog))
+
+
+def stream_live_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the hot path into a write log of store hashes (the live_writes layout)."""
+    from fleetlens.schema import LIVE_WRITE_COLUMNS
+    from fleetlens.streaming import hot
+
+    root = work_dir(spark, "stream_live_to_kv")
+    log_path = f"{root}/kv_writes"
+    _run_hot(spark, data_dir, "stream_live_to_kv_hot", sinks=[hot.write_log_sink(log_path)])
+    return spark.read.parquet(log_path).select(*LIVE_WRITE_COLUMNS)
+
+
+def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.streaming import monitor
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "ingest_rate")
+    query = monitor.start_ingest_rate(
+        _record_stream(data_dir)(spark), f"{root}/counts", f"{root}/checkpoint", BACKFILL_TRIGGER
+    )
+    _await(query)
+    return monitor.ingest_rate(spark, f"{root}/counts")
+
+
+def start_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the two-query job to completion; one row per query with its input rows."""
+    from fleetlens.streaming import job
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "pipeline")
+    queries = job.start_pipeline(
+        spark,
+        _record_stream(data_dir),
+        f"{root}/lake",
+        f"{root}/changelog",
+        f"{root}/checkpoints",
+        BACKFILL_TRIGGER,
+        BACKFILL_TRIGGER,
+    )
+    job.await_pipeline(queries, until_all=True)
+    rows = [(q.name, job.input_rows(q)) for q in queries]
+    return spark.createDataFrame(rows, "query_name string, input_rows bigint")

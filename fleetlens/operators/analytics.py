@@ -272,7 +272,7 @@ def build_test_rollup(events: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("build_copies"),
-            F.any_value(F.struct("platform", "hardware")).alias("_dev"),
+            F.min(F.struct("platform", "hardware")).alias("_dev"),
         )
     )
     tests = (

@@ -33,7 +33,7 @@ def build(event_id, when, platform, hardware, duration=None, success=None, **ext
     return row
 
 
-def test_run(event_id, when, platform, hardware, suite, flaky=None, **extra) -> dict:
+def run_event(event_id, when, platform, hardware, suite, flaky=None, **extra) -> dict:
     row = {
         "event_type": "test_run",
         "event_id": event_id,
@@ -59,10 +59,10 @@ GOLDEN_ROWS = [
     build("b7", "2024-01-10 08:00:00", "tvOS", "A15", 100.0, True),
     build("b8", "2023-12-11 00:00:00", "iOS", "A17", 250.0, True),
     build("b9", "2023-12-10 23:59:59", "iOS", "A17", 350.0, True),
-    test_run("t1", "2024-01-10 10:00:06", "macOS", "M1", "UnitTests", True),
-    test_run("t2", "2024-01-10 10:00:07", "macOS", "M1", "UnitTests", False),
-    test_run("t3", "2024-01-03 00:00:00", "macOS", "M1", "UnitTests", None),
-    test_run("t4", "2024-01-02 23:59:59", "macOS", "M1", "UnitTests", True),
-    test_run("t5", "2024-01-10 10:00:31", "iOS", "A17", "UITests", True),
-    test_run("t6", "2024-01-10 10:01:21", "macOS", "M2", "UITests", False),
+    run_event("t1", "2024-01-10 10:00:06", "macOS", "M1", "UnitTests", True),
+    run_event("t2", "2024-01-10 10:00:07", "macOS", "M1", "UnitTests", False),
+    run_event("t3", "2024-01-03 00:00:00", "macOS", "M1", "UnitTests", None),
+    run_event("t4", "2024-01-02 23:59:59", "macOS", "M1", "UnitTests", True),
+    run_event("t5", "2024-01-10 10:00:31", "iOS", "A17", "UITests", True),
+    run_event("t6", "2024-01-10 10:01:21", "macOS", "M2", "UITests", False),
 ]

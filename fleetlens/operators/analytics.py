@@ -272,7 +272,15 @@ def build_test_rollup(events: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("build_copies"),
-            F.min(F.struct("platform", "hardware")).alias("_dev"),
+            # Any copy's device will do; prefer one whose parts are known.
+            F.min(
+                F.struct(
+                    F.col("platform").isNull().alias("_np"),
+                    F.col("hardware").isNull().alias("_nh"),
+                    "platform",
+                    "hardware",
+                )
+            ).alias("_dev"),
         )
     )
     tests = (

@@ -1,5 +1,5 @@
 WITH b AS (
-  SELECT event_id, count(*) AS build_copies, min(struct_pack(platform := platform, hardware := hardware)) AS dev
+  SELECT event_id, count(*) AS build_copies, min(struct_pack(np := platform IS NULL, nh := hardware IS NULL, platform := platform, hardware := hardware)) AS dev
   FROM fleet_lake WHERE event_type = 'build' AND event_id IS NOT NULL GROUP BY 1
 ), t AS (
   SELECT build_event_id, count(*) AS test_runs,

@@ -7,7 +7,12 @@ from fleetlens.sources.lake import (
     read_records,
     table_path,
 )
-from fleetlens.sources.records import decode_events, decode_payload, encode_and_route
+from fleetlens.sources.records import (
+    decode_events,
+    decode_payload,
+    encode_and_route,
+    publish_to_broker,
+)
 from fleetlens.sources.warehouse import export_full_refresh, read_warehouse_table
 from fleetlens.sources.writers import replace_table, write_parquet_atomically
 
@@ -16,6 +21,7 @@ __all__ = [
     "decode_events",
     "decode_payload",
     "encode_and_route",
+    "publish_to_broker",
     "export_full_refresh",
     "read_lake",
     "read_live_writes",

@@ -53,3 +53,18 @@ def encode_and_route(events: DataFrame) -> DataFrame:
         F.col("platform").cast("binary").alias("key"),
         payload.cast("binary").alias("value"),
     )
+
+
+def publish_to_broker(
+    records: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None
+) -> None:
+    """Write (topic, key, value) rows to Kafka; each row goes to its own topic.
+
+    Executors produce their partitions directly. Needs the Kafka connector.
+    """
+    writer = records.select("topic", "key", "value").write.format("kafka").option(
+        "kafka.bootstrap.servers", bootstrap_servers
+    )
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -38,14 +38,12 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duckdb_views(data_dir: str):
+    """A DuckDB connection with the three tables of ``data_dir`` as views."""
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
     for table in ("fleet_lake", "fleet_records", "live_writes"):
-        path = os.path.join(sf_dir, f"{table}.parquet")
+        path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    yield con
-    con.close()
+    return con

@@ -164,7 +164,7 @@ def test_encode_then_decode_gives_rows_back(spark, records_dir):
 
 def test_topic_and_key_follow_the_platform(spark, records_dir):
     lake = read_lake(spark, os.path.join(records_dir, "fleet_lake.parquet"))
-    for r in encode_and_route(lake.select("*")).limit(200).collect():
+    for r in encode_and_route(lake).collect():
         payload = json.loads(r.value)
         platform = payload.get("platform")
         if platform is None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fleetlens import jobs
 from fleetlens.sql import reference_sql
 from tests.compare import diff_rows
+from tests.conftest import data_root, duckdb_views
 
 # Jobs whose result order is part of what they return.
 ORDERED = {
@@ -23,9 +26,23 @@ ORDERED = {
 CASES = sorted(name for name in reference_sql() if hasattr(jobs, name))
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.exists(path):
+        pytest.skip(f"{request.param} is missing")
+    con = duckdb_views(path)
+    yield path, con
+    con.close()
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf_dir, duck, name):
-    result = getattr(jobs, name)(spark, sf_dir)
+def test_matches_reference_sql(spark, folder, name):
+    data_dir, duck = folder
+    result = getattr(jobs, name)(spark, data_dir)
     actual = [tuple(r) for r in result.collect()]
     cursor = duck.execute(reference_sql()[name])
     expected = cursor.fetchall()

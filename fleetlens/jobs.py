@@ -224,6 +224,14 @@ def suite_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.suite_duration_percentiles(_lake(spark, data_dir))
 
 
+def test_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.test_duration_outliers(_lake(spark, data_dir))
+
+
+def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.retry_recovery(_lake(spark, data_dir))
+
+
 def build_test_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.build_test_rollup(_lake(spark, data_dir))
 
@@ -327,6 +335,10 @@ def live_window_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.live_window_history(_writes(spark, data_dir))
 
 
+def live_write_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.live_write_freshness(_writes(spark, data_dir))
+
+
 def fleet_summary_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.fleet_summary_timeline(_writes(spark, data_dir))
 

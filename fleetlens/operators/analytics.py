@@ -420,3 +420,59 @@ def failure_streaks(events: DataFrame, bucket: str = "hour") -> DataFrame:
         ),
         F.max_by("carry_out", "bucket").cast("bigint").alias("current_failure_streak"),
     )
+
+
+def test_duration_outliers(events: DataFrame) -> DataFrame:
+    """Test runs slower than the exact p95 of their UTC date, suite and device pair.
+
+    Same shape as the build outliers: a small per-group p95 table joined back
+    with NULL-safe keys (broadcast by AQE when small).
+    """
+    tests = only_tests(events).withColumn("test_date", utc_date("timestamp"))
+    keys = ["test_date", "suite", "platform", "hardware"]
+    p95 = tests.groupBy(*keys).agg(
+        exact_percentile("duration_seconds", 0.95).alias("p95_duration_seconds")
+    )
+    p95 = p95.select(*[F.col(k).alias(f"_{k}") for k in keys], "p95_duration_seconds")
+    cond = None
+    for k in keys:
+        c = tests[k].eqNullSafe(p95[f"_{k}"])
+        cond = c if cond is None else cond & c
+    joined = tests.join(p95, cond, "inner")
+    return joined.where(F.col("duration_seconds") > F.col("p95_duration_seconds")).select(
+        "event_id",
+        "build_event_id",
+        "test_date",
+        "suite",
+        "platform",
+        "hardware",
+        "duration_seconds",
+        "p95_duration_seconds",
+    )
+
+
+def retry_recovery(events: DataFrame) -> DataFrame:
+    """Per platform: how often a commit that failed to build later built successfully.
+
+    Per (platform, commit) only the first failure time and the last success
+    time are kept, so no commit's builds are ever gathered or sorted.
+    """
+    builds = only_builds(events).where(
+        F.col("commit_sha").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    failed = ~F.coalesce(F.col("success"), F.lit(False))
+    per_commit = builds.groupBy("platform", "commit_sha").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(failed, F.col("timestamp"))).alias("first_failure"),
+        F.max(F.when(~failed, F.col("timestamp"))).alias("last_success"),
+    )
+    return (
+        per_commit.groupBy("platform")
+        .agg(
+            F.count(F.lit(1)).alias("commits"),
+            F.count_if(F.col("n") >= 2).alias("retried_commits"),
+            F.count_if(F.col("first_failure").isNotNull()).alias("failed_commits"),
+            F.count_if(F.col("last_success") > F.col("first_failure")).alias("recovered_commits"),
+        )
+        .withColumn("recovery_rate", ratio("recovered_commits", "failed_commits"))
+    )

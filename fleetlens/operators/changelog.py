@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import live_key_hardware, live_key_platform, ratio_or_zero
+from fleetlens.functions import (
+    exact_percentile,
+    live_key_hardware,
+    live_key_platform,
+    ratio_or_zero,
+)
 from fleetlens.operators.live import surviving_writes
 from fleetlens.operators.staging import AsOf
 from fleetlens.operators.windows import LIVE_TTL_SECONDS
@@ -140,3 +145,28 @@ def fleet_summary_timeline(writes: DataFrame, ttl_seconds: int = LIVE_TTL_SECOND
         ratio_or_zero("_ok", "total_builds").alias("success_rate"),
         F.coalesce("active_combos", F.lit(0)).cast("bigint").alias("active_combos"),
     )
+
+
+def live_write_freshness(writes: DataFrame, late_seconds: int = 600) -> DataFrame:
+    """Per UTC date of writing: how far writes trail (or lead) the window they carry.
+
+    lag = written_at - window end. A negative lag is a running total of a
+    still-open window; a lag beyond ``late_seconds`` is a late event
+    reopening an old window. Writes without a parseable window end are
+    counted apart.
+    """
+    own = writes.where(F.col("redis_key").startswith(LIVE_KEY_PREFIX))
+    window_end = F.try_to_timestamp("window_end", F.lit("yyyy-MM-dd HH:mm:ss"))
+    lagged = own.select(
+        F.to_date("written_at").alias("write_date"),
+        ((F.unix_micros("written_at") - F.unix_micros(window_end)) / 1_000_000.0).alias("lag"),
+    )
+    return lagged.groupBy("write_date").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count_if(F.col("lag").isNull()).alias("unparsed_windows"),
+        F.count_if(F.col("lag") < 0).alias("open_window_writes"),
+        F.count_if(F.col("lag") > late_seconds).alias("late_writes"),
+        exact_percentile("lag", 0.5).alias("p50_lag_seconds"),
+        exact_percentile("lag", 0.95).alias("p95_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )

@@ -465,10 +465,13 @@ def stream_live_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the hot path with the upserted live store; returns the store."""
     from fleetlens.streaming import hot
 
-    _, changelog = _run_hot(spark, data_dir, "stream_live_snapshot")
-    return hot.live_snapshot(hot.read_changelog(spark, changelog))
+    root = work_dir(spark, "live_store")
+    table = "live_store_" + root.rsplit("-", 1)[-1]
+    _run_hot(spark, data_dir, "stream_live_snapshot", sinks=[hot.live_store_sink(spark, root, table)])
+    return hot.read_live_store(spark, table)
 
 
 def stream_live_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:

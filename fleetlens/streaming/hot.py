@@ -247,3 +247,97 @@ def redis_hash_sink(
         kv_write_rows(batch, batch_id).foreachPartition(write_partition)
 
     return sink
+
+
+STORE_COLUMNS = [
+    "platform",
+    "hardware",
+    "window_start",
+    "window_end",
+    "build_count",
+    "success_count",
+    "avg_duration_seconds",
+    "success_rate",
+    "batch_id",
+    "latest_build_ts",
+]
+
+
+def merge_into_store(store: DataFrame, batch: DataFrame, ttl_seconds: int = LIVE_TTL_SECONDS) -> DataFrame:
+    """Upsert window totals into the keyed store: one row per pair.
+
+    Per pair the newest window wins, and for the same window the later
+    batch's running totals. The merge is a maximum, so applying the same
+    batch twice changes nothing. Pairs whose window ended ``ttl_seconds``
+    before the newest build seen are dropped.
+    """
+    rows = store.select(*STORE_COLUMNS).unionByName(batch.select(*STORE_COLUMNS))
+    newest_seen = rows.agg(F.max("latest_build_ts")).scalar()
+    merged = rows.groupBy("platform", "hardware").agg(
+        F.max_by(
+            F.struct(*[c for c in STORE_COLUMNS if c not in ("platform", "hardware")]),
+            F.struct("window_end", "batch_id"),
+        ).alias("s"),
+        F.max("latest_build_ts").alias("_pair_latest"),
+    )
+    live = merged.where(F.col("s.window_end") > newest_seen - F.make_interval(secs=F.lit(ttl_seconds)))
+    return live.select(
+        "platform",
+        "hardware",
+        *[F.col(f"s.{c}").alias(c) for c in STORE_COLUMNS if c not in ("platform", "hardware", "latest_build_ts")],
+        F.greatest(F.col("s.latest_build_ts"), F.lit(newest_seen)).alias("latest_build_ts"),
+    )
+
+
+def live_store_sink(
+    spark: SparkSession, base_dir: str, table: str = "live_store", ttl_seconds: int = LIVE_TTL_SECONDS
+) -> Callable[[DataFrame, int], None]:
+    """Keep catalog table ``table`` as the live store, upserted every micro-batch.
+
+    Each batch writes the merged store (a few rows per device pair) into a new
+    version folder and repoints the table, so readers always see a whole
+    version. The store's size is bounded by the number of pairs, not by the
+    stream. Versions written by this sink in the same run are removed once
+    two newer ones exist.
+    """
+    from fleetlens.sources.writers import replace_table
+
+    written: list[str] = []
+    empty = spark.createDataFrame(
+        [],
+        "platform string, hardware string, window_start timestamp, window_end timestamp, "
+        "build_count bigint, success_count bigint, avg_duration_seconds double, "
+        "success_rate double, batch_id bigint, latest_build_ts timestamp",
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        current = session.table(table) if session.catalog.tableExists(table) else empty
+        incoming = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        merged = merge_into_store(current, incoming, ttl_seconds).coalesce(1)
+        written.append(replace_table(session, merged, table, base_dir))
+        while len(written) > 3:
+            _remove_own_folder(session, written.pop(0))
+
+    return sink
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a version folder this sink wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+def read_live_store(spark: SparkSession, table: str = "live_store") -> DataFrame:
+    """The live store in served form: window end as text, NULL mean duration as 0."""
+    return spark.table(table).select(
+        "platform",
+        "hardware",
+        F.date_format("window_end", WINDOW_END_FORMAT).alias("window_end"),
+        "build_count",
+        "success_count",
+        "success_rate",
+        F.coalesce(F.col("avg_duration_seconds"), F.lit(0.0)).alias("avg_duration_seconds"),
+    )

@@ -129,7 +129,14 @@ def test_late_data_sequence(spark):
     def stream(s):
         return read_record_files(s, folder, "*.parquet", max_files_per_trigger=1)
 
-    hot_q = hot.start_live_health(stream(session), f"{root}/changelog", f"{root}/hot_cp", {"availableNow": True})
+    store = "late_store_" + uuid.uuid4().hex[:8]
+    hot_q = hot.start_live_health(
+        stream(session),
+        f"{root}/changelog",
+        f"{root}/hot_cp",
+        {"availableNow": True},
+        extra_sinks=[hot.live_store_sink(spark, f"{root}/store", store)],
+    )
     cold_q = cold.stream_to_lake(stream(session), f"{root}/lake", f"{root}/cold_cp", {"availableNow": True})
     audit_q = monitor.start_late_drop_audit(stream(session), f"{root}/audit", f"{root}/audit_cp", {"availableNow": True})
     await_pipeline([hot_q, cold_q, audit_q], until_all=True)
@@ -147,6 +154,8 @@ def test_late_data_sequence(spark):
     }
     snap = hot.live_snapshot(log).collect()
     assert [(r.window_end, r.build_count) for r in snap] == [("2024-01-10 10:31:00", 2)]
+    stored = hot.read_live_store(spark, store).collect()
+    assert [(r.window_end, r.build_count) for r in stored] == [("2024-01-10 10:31:00", 2)]
     assert read_lake(spark, f"{root}/lake").count() == 8
     drops = monitor.late_drops(spark, f"{root}/audit").collect()
     assert [(r.window_start.strftime("%H:%M"), r.dropped_builds) for r in drops] == [("10:00", 1)]
@@ -187,3 +196,22 @@ def test_kv_write_log_has_store_layout(spark, small_dir):
     assert log.columns == ["batch_id", "written_at", "redis_key", "window_end", "build_count", "success_rate", "avg_duration_seconds"]
     assert log.where(~F.col("redis_key").startswith("live:build_health:")).count() == 0
     assert log.count() == jobs.stream_live_health(spark, small_dir).count()
+
+
+def test_store_merge_is_idempotent_and_newest_window_wins(spark):
+    cols = (
+        "platform string, hardware string, window_start timestamp, window_end timestamp, "
+        "build_count bigint, success_count bigint, avg_duration_seconds double, "
+        "success_rate double, batch_id bigint, latest_build_ts timestamp"
+    )
+    t = dt.datetime
+    store = spark.createDataFrame(
+        [("p", "h", t(2024, 1, 10, 10, 30), t(2024, 1, 10, 10, 31), 2, 2, 1.0, 1.0, 5, t(2024, 1, 10, 10, 30, 10))], cols
+    )
+    older = spark.createDataFrame(
+        [("p", "h", t(2024, 1, 10, 10, 25), t(2024, 1, 10, 10, 26), 1, 1, 1.0, 1.0, 6, t(2024, 1, 10, 10, 25))], cols
+    )
+    once = hot.merge_into_store(store, older)
+    twice = hot.merge_into_store(once, older)
+    assert [(r.window_end.minute, r.build_count, r.batch_id) for r in once.collect()] == [(31, 2, 5)]
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))

@@ -68,14 +68,19 @@ def ingest_rate(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _prior_event_time(spark: SparkSession, marks_path: str, batch_id: int):
+AUDIT_SCHEMA = (
+    "window_start timestamp, window_end timestamp, platform string, hardware string, "
+    "dropped_builds bigint, max_event_time timestamp"
+)
+
+
+def _prior_event_time(spark: SparkSession, path: str, batch_id: int):
     """Newest build time of all batches before ``batch_id`` (None before any)."""
     try:
-        marks = spark.read.parquet(marks_path)
+        log = spark.read.parquet(path)
     except AnalysisException:
         return None
-    row = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
-    return row[0] if row else None
+    return log.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
 
 
 def start_late_drop_audit(
@@ -92,39 +97,42 @@ def start_late_drop_audit(
     Runs beside the hot query on the same source and trigger and applies its
     rule: in a micro-batch the watermark is the newest build time of earlier
     batches minus the delay, and a build is dropped when its window ends at
-    or before it. Per batch it writes the dropped counts and its newest build
-    time (under ``path``/drops and ``path``/marks).
+    or before it. Each batch writes one partition holding its dropped counts
+    and its newest build time; the running newest time is kept in the sink
+    and re-read from that log only after a restart.
     """
-    drops_path = f"{path.rstrip('/')}/drops"
-    marks_path = f"{path.rstrip('/')}/marks"
+    state: dict = {"batch_id": None, "max_event_time": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         builds = timed_builds(decode_events(batch)).select(
             "timestamp", "platform", "hardware", F.window("timestamp", window).alias("w")
-        ).persist()
-        try:
-            prior = _prior_event_time(spark, marks_path, batch_id)
-            if prior is not None:
-                cutoff = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {watermark}")
-                dropped = builds.where(F.col("w.end") <= cutoff).groupBy("w", "platform", "hardware").agg(
-                    F.count(F.lit(1)).alias("dropped_builds")
-                )
-                _append_batch(
-                    dropped.select(
-                        F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"),
-                        "platform",
-                        "hardware",
-                        "dropped_builds",
-                    ),
-                    drops_path,
-                    batch_id,
+        )
+        if state["batch_id"] == batch_id - 1:
+            prior = state["max_event_time"]
+        else:
+            prior = _prior_event_time(spark, path, batch_id)
+        newest = builds.agg(F.max("timestamp")).first()[0]
+        rows = spark.createDataFrame([(None, None, None, None, None, newest)], AUDIT_SCHEMA)
+        if prior is not None:
+            cutoff = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {watermark}")
+            dropped = (
+                builds.where(F.col("w.end") <= cutoff)
+                .groupBy("w", "platform", "hardware")
+                .agg(F.count(F.lit(1)).alias("dropped_builds"))
+                .select(
+                    F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"),
+                    "platform",
+                    "hardware",
+                    "dropped_builds",
+                    F.lit(None).cast("timestamp").alias("max_event_time"),
                 )
-            newest = builds.agg(F.max("timestamp").alias("max_event_time"))
-            _append_batch(newest.where(F.col("max_event_time").isNotNull()), marks_path, batch_id)
-        finally:
-            builds.unpersist()
+            )
+            rows = rows.unionByName(dropped)
+        _append_batch(rows.coalesce(1), path, batch_id)
+        candidates = [t for t in (prior, newest) if t is not None]
+        state.update(batch_id=batch_id, max_event_time=max(candidates) if candidates else None)
 
     return (
         records.writeStream.foreachBatch(write)
@@ -142,7 +150,7 @@ def late_drops(spark: SparkSession, path: str) -> DataFrame:
         "dropped_builds bigint"
     )
     try:
-        drops = spark.read.parquet(f"{path.rstrip('/')}/drops")
+        drops = spark.read.parquet(path).where(F.col("dropped_builds").isNotNull())
     except AnalysisException:
         return spark.createDataFrame([], schema)
     return drops.groupBy("window_start", "window_end", "platform", "hardware").agg(

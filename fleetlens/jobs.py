@@ -232,6 +232,14 @@ def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.retry_recovery(_lake(spark, data_dir))
 
 
+def test_start_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.test_start_delay(_lake(spark, data_dir))
+
+
+def time_to_green(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.time_to_green(_lake(spark, data_dir))
+
+
 def build_test_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.build_test_rollup(_lake(spark, data_dir))
 

@@ -476,3 +476,57 @@ def retry_recovery(events: DataFrame) -> DataFrame:
         )
         .withColumn("recovery_rate", ratio("recovered_commits", "failed_commits"))
     )
+
+
+def test_start_delay(events: DataFrame) -> DataFrame:
+    """Per device pair: how long after its build's event time each test run starts.
+
+    Builds are first reduced to one row per id (earliest time of its copies),
+    then joined with the test runs on the id: a shuffle join of two large
+    sides on a near-unique key, with AQE splitting any id that many runs share.
+    Negative delays (a test stamped before its build) are counted, not dropped.
+    """
+    builds = (
+        only_builds(events)
+        .where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(F.col("event_id").alias("_bid"))
+        .agg(F.min("timestamp").alias("_built"))
+    )
+    tests = only_tests(events).where(
+        F.col("build_event_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    joined = tests.join(builds, tests["build_event_id"] == builds["_bid"], "inner")
+    delay = (F.unix_micros("timestamp") - F.unix_micros("_built")) / 1_000_000.0
+    timed = joined.select("platform", "hardware", delay.alias("delay"))
+    return timed.groupBy("platform", "hardware").agg(
+        F.count(F.lit(1)).alias("test_runs"),
+        exact_percentile("delay", 0.5).alias("p50_delay_seconds"),
+        exact_percentile("delay", 0.95).alias("p95_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.count_if(F.col("delay") < 0).alias("negative_delays"),
+    )
+
+
+def time_to_green(events: DataFrame) -> DataFrame:
+    """Per platform: how long commits take from their first build to their first success.
+
+    One row per (platform, commit) holds the first build and first success
+    times; the platform rows then count green and never-green commits and
+    give exact p50 / p95 seconds to green.
+    """
+    builds = only_builds(events).where(
+        F.col("commit_sha").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    per_commit = builds.groupBy("platform", "commit_sha").agg(
+        F.min("timestamp").alias("first_build"),
+        F.min(F.when(F.col("success") == F.lit(True), F.col("timestamp"))).alias("first_success"),
+    )
+    seconds = (F.unix_micros("first_success") - F.unix_micros("first_build")) / 1_000_000.0
+    return per_commit.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.count_if(F.col("first_success").isNotNull()).alias("green_commits"),
+        F.count_if(F.col("first_success") == F.col("first_build")).alias("green_first_time"),
+        F.count_if(F.col("first_success").isNull()).alias("never_green"),
+        exact_percentile(seconds, 0.5).alias("p50_seconds_to_green"),
+        exact_percentile(seconds, 0.95).alias("p95_seconds_to_green"),
+    )

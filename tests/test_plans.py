@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "event_lateness", "live_build_health", "live_health_for", "fleet_summary",
     "platform_breakdown", "worst_first", "live_health_bands", "display_labels",
     "live_key_parse", "live_window_history", "fleet_summary_timeline", "live_write_freshness",
-    "test_duration_outliers", "retry_recovery",
+    "test_duration_outliers", "retry_recovery", "test_start_delay", "time_to_green",
 ]
 
 

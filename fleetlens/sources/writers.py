@@ -48,15 +48,16 @@ def replace_table(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name) and spark.table(name).schema == df.schema:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     else:
+        # A new table, or a new shape: the table is external, so dropping
+        # its definition keeps every version folder.
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         spark.sql(
             f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{parts} LOCATION '{path}'"
         )
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     spark.catalog.refreshTable(name)
     return path

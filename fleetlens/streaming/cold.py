@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.quality import record_status
 from fleetlens.schema import EVENT_COLUMNS, EVENT_SCHEMA, RECORD_COLUMNS
 from fleetlens.sources.records import decode_events
+from fleetlens.streaming.batches import write_batch_partition
 from fleetlens.streaming.source import COLD_TRIGGER
 
 DEDUP_WATERMARK = "10 minutes"
@@ -99,17 +100,6 @@ def stream_to_table(
     return writer.toTable(table)
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition; a replay replaces only itself."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def stream_with_quarantine(
     records: DataFrame,
     lake_path: str,
@@ -135,8 +125,8 @@ def stream_with_quarantine(
             good = classified.where(~F.col("status").isin(*QUARANTINED)).select(
                 *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS]
             )
-            _append_batch(good, lake_path, batch_id)
-            _append_batch(bad, quarantine_path, batch_id)
+            write_batch_partition(good, lake_path, batch_id)
+            write_batch_partition(bad, quarantine_path, batch_id)
         finally:
             classified.unpersist()
 

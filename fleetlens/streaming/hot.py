@@ -21,7 +21,7 @@ from fleetlens.functions import count_true, live_key, ratio
 from fleetlens.operators.windows import LIVE_TTL_SECONDS, WINDOW, WINDOW_END_FORMAT, timed_builds
 from fleetlens.sources.records import decode_events
 from fleetlens.sources.writers import replace_table
-from fleetlens.streaming.cold import _append_batch
+from fleetlens.streaming.batches import write_batch_partition
 from fleetlens.streaming.source import HOT_TRIGGER
 
 WATERMARK = "10 minutes"
@@ -94,7 +94,7 @@ def start_live_health(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _append_batch(batch.drop("batch_id"), changelog_path, batch_id)
+            write_batch_partition(batch.drop("batch_id"), changelog_path, batch_id)
             for sink in sinks:
                 sink(batch, batch_id)
         finally:
@@ -206,7 +206,7 @@ def write_log_sink(path: str) -> Callable[[DataFrame, int], None]:
     """Record the store's hash writes in a write log (one partition per batch)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(kv_write_rows(batch, batch_id).drop("batch_id"), path, batch_id)
+        write_batch_partition(kv_write_rows(batch, batch_id).drop("batch_id"), path, batch_id)
 
     return sink
 

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators.windows import WINDOW, timed_builds
 from fleetlens.sources.records import decode_events
-from fleetlens.streaming.cold import _append_batch
+from fleetlens.streaming.batches import write_batch_partition
 from fleetlens.streaming.hot import WATERMARK
 from fleetlens.streaming.source import HOT_TRIGGER
 
@@ -35,7 +35,7 @@ def start_ingest_rate(
             F.count(F.lit(1)).alias("records"),
             F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("payload_bytes"),
         )
-        _append_batch(
+        write_batch_partition(
             counts.select(
                 "topic",
                 F.col("w.start").alias("window_start"),
@@ -130,7 +130,7 @@ def start_late_drop_audit(
                 )
             )
             rows = rows.unionByName(dropped)
-        _append_batch(rows.coalesce(1), path, batch_id)
+        write_batch_partition(rows.coalesce(1), path, batch_id)
         candidates = [t for t in (prior, newest) if t is not None]
         state.update(batch_id=batch_id, max_event_time=max(candidates) if candidates else None)
 

@@ -17,7 +17,7 @@ from fleetlens.session import work_dir
 from fleetlens.sources.lake import read_lake, read_records, table_path
 from fleetlens.sources.records import decode_events, encode_and_route
 from fleetlens.streaming import cold, hot, monitor
-from fleetlens.streaming.cold import _append_batch
+from fleetlens.streaming.batches import write_batch_partition
 from fleetlens.streaming.job import await_pipeline
 from fleetlens.streaming.source import read_record_files
 from tests.events import build, events, run_event
@@ -75,9 +75,9 @@ def test_streaming_dedup_keeps_one_row_per_event_id(spark, small_dir):
 def test_replayed_batch_replaces_only_itself(spark):
     path = work_dir(spark, "replay") + "/log"
     first = spark.createDataFrame([(1,), (2,)], "v int")
-    _append_batch(first, path, 0)
-    _append_batch(spark.createDataFrame([(3,)], "v int"), path, 1)
-    _append_batch(spark.createDataFrame([(3,)], "v int"), path, 1)
+    write_batch_partition(first, path, 0)
+    write_batch_partition(spark.createDataFrame([(3,)], "v int"), path, 1)
+    write_batch_partition(spark.createDataFrame([(3,)], "v int"), path, 1)
     rows = sorted((r.batch_id, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [(0, 1), (0, 2), (1, 3)]
 

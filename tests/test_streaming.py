@@ -157,6 +157,10 @@ def test_late_data_sequence(spark):
     stored = hot.read_live_store(spark, store).collect()
     assert [(r.window_end, r.build_count) for r in stored] == [("2024-01-10 10:31:00", 2)]
     assert read_lake(spark, f"{root}/lake").count() == 8
+    compacted = hot.compact_changelog(spark, log, f"{root}/compacted", table="late_compacted_" + uuid.uuid4().hex[:8])
+    assert [(r.window_start.strftime("%H:%M"), r.build_count, r.batch_id) for r in compacted.collect()] == [
+        ("10:30", 2, 5)
+    ]
     drops = monitor.late_drops(spark, f"{root}/audit").collect()
     assert [(r.window_start.strftime("%H:%M"), r.dropped_builds) for r in drops] == [("10:00", 1)]
 

@@ -34,7 +34,7 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def health_band(rate: Column | str) -> Column:
-    """'good', 'warn' or 'bad', judged on the unrounded rate."""
+    """'good', 'warn' or 'bad', decided on the unrounded rate."""
     r = _col(rate)
     return F.when(r >= GOOD_RATE, "good").when(r >= WARN_RATE, "warn").otherwise("bad")
 

@@ -24,7 +24,7 @@ from fleetlens.schema import LIVE_KEY_PREFIX, LIVE_WRITE_COLUMNS
 
 
 def live_key_parse(writes: DataFrame) -> DataFrame:
-    """Every distinct store key, split into platform and hardware, with a verdict.
+    """Every distinct store key, split into platform and hardware, with a well-formedness flag.
 
     A key is well formed when it has the build-health prefix, exactly four
     ':'-parts, and neither part is empty or the text 'None'.

@@ -37,6 +37,39 @@ def dedup_within_watermark(events: DataFrame, delay: str = DEDUP_WATERMARK) -> D
     return keyed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
+class SinkOwnedByAnotherCheckpoint(RuntimeError):
+    """A file sink folder already holds batches committed under another checkpoint."""
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def guard_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
+    """Refuse a fresh checkpoint on a folder that a file sink already wrote to.
+
+    The file sink skips batch ids it has already committed, so a new
+    checkpoint (whose batch ids start at 0 again) would silently drop its
+    first batches. Resume with the folder's checkpoint or write a new folder.
+    """
+    sink_log = sink_path.rstrip("/") + "/_spark_metadata"
+    resumed = _exists(spark, checkpoint.rstrip("/") + "/offsets")
+    if _exists(spark, sink_log) and not resumed:
+        raise SinkOwnedByAnotherCheckpoint(
+            f"{sink_path} already holds committed batches of another checkpoint; "
+            "resume with that checkpoint or write to a new folder"
+        )
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
 def stream_to_lake(
     records: DataFrame,
     lake_path: str,
@@ -49,7 +82,10 @@ def stream_to_lake(
 
     ``dedup`` (off by default) removes repeated event ids within the
     watermark before landing; the lake otherwise keeps repeats as delivered.
+    A lake folder written under one checkpoint refuses a fresh checkpoint
+    instead of silently skipping its first batches.
     """
+    guard_sink_checkpoint(records.sparkSession, lake_path, checkpoint)
     events = decoded_events(records)
     if dedup:
         events = dedup_within_watermark(events)
@@ -83,11 +119,14 @@ def stream_to_table(
 
     ``table_format`` selects a table format provider such as 'iceberg' when
     its catalog is configured; by default the session catalog's Parquet
-    tables are used. The checkpoint must differ from the folder sink's.
+    tables are used. The checkpoint must differ from the folder sink's, and
+    a table written by one checkpoint refuses a fresh one (see
+    :func:`guard_sink_checkpoint`).
     """
     spark = records.sparkSession
     if table_format is None:
         ensure_event_table(spark, table)
+        guard_sink_checkpoint(spark, table_location(spark, table), checkpoint)
     writer = (
         decoded_events(records)
         .writeStream.outputMode("append")

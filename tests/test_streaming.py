@@ -219,3 +219,59 @@ def test_store_merge_is_idempotent_and_newest_window_wins(spark):
     twice = hot.merge_into_store(once, older)
     assert [(r.window_end.minute, r.build_count, r.batch_id) for r in once.collect()] == [(31, 2, 5)]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_table_sink_is_exactly_once_and_refuses_a_fresh_checkpoint(spark, small_dir):
+    root = work_dir(spark, "table_append")
+    table = "append_test_" + uuid.uuid4().hex[:8]
+
+    def run(checkpoint):
+        q = cold.stream_to_table(
+            read_record_files(spark, small_dir, "fleet_records.parquet"),
+            table,
+            checkpoint,
+            {"availableNow": True},
+        )
+        await_pipeline([q], until_all=True)
+
+    run(f"{root}/checkpoint")
+    run(f"{root}/checkpoint")
+    n = _records(spark, small_dir).count()
+    assert spark.table(table).count() == n
+    assert spark.table(table).columns == EVENT_COLUMNS
+    with pytest.raises(cold.SinkOwnedByAnotherCheckpoint):
+        run(f"{root}/fresh_checkpoint")
+
+
+def test_lake_refuses_a_fresh_checkpoint(spark, small_dir):
+    root = work_dir(spark, "lake_owner")
+    q = cold.stream_to_lake(
+        read_record_files(spark, small_dir, "fleet_records.parquet"), f"{root}/lake", f"{root}/cp", {"availableNow": True}
+    )
+    await_pipeline([q], until_all=True)
+    with pytest.raises(cold.SinkOwnedByAnotherCheckpoint):
+        cold.stream_to_lake(
+            read_record_files(spark, small_dir, "fleet_records.parquet"), f"{root}/lake", f"{root}/cp2", {"availableNow": True}
+        )
+
+
+def test_snapshot_at_an_earlier_instant_expires_by_event_time(spark):
+    rows = [
+        build("a", "2024-01-10 09:00:10", "macOS", "M1", 10.0, True),
+        build("b", "2024-01-10 10:00:10", "macOS", "M1", 20.0, False),
+        build("c", "2024-01-10 08:30:00", "iOS", "A17", 30.0, True),
+    ]
+    root = work_dir(spark, "snapshot_as_of")
+    folder = f"{root}/records"
+    os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    _write_batches(spark, folder, [rows])
+    session = hot.hot_session(spark)
+    q = hot.start_live_health(
+        read_record_files(session, folder, "*.parquet"), f"{root}/changelog", f"{root}/cp", {"availableNow": True}
+    )
+    await_pipeline([q], until_all=True)
+    log = hot.read_changelog(spark, f"{root}/changelog")
+    at_nine = {(r.platform, r.hardware): r.window_end for r in hot.live_snapshot(log, "2024-01-10 09:05:00").collect()}
+    assert at_nine == {("macOS", "M1"): "2024-01-10 09:01:00", ("iOS", "A17"): "2024-01-10 08:31:00"}
+    latest = {(r.platform, r.hardware): r.window_end for r in hot.live_snapshot(log).collect()}
+    assert latest == {("macOS", "M1"): "2024-01-10 10:01:00"}

@@ -14,7 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.quality import record_status
 from fleetlens.schema import EVENT_COLUMNS, EVENT_SCHEMA, RECORD_COLUMNS
 from fleetlens.sources.records import decode_events
-from fleetlens.streaming.batches import write_batch_partition
+from fleetlens.streaming.batches import (
+    SinkOwnedByAnotherCheckpoint,
+    guard_sink_checkpoint,
+    write_batch_partition,
+)
 from fleetlens.streaming.source import COLD_TRIGGER
 
 DEDUP_WATERMARK = "10 minutes"
@@ -37,33 +41,6 @@ def dedup_within_watermark(events: DataFrame, delay: str = DEDUP_WATERMARK) -> D
     return keyed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
-class SinkOwnedByAnotherCheckpoint(RuntimeError):
-    """A file sink folder already holds batches committed under another checkpoint."""
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def guard_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
-    """Refuse a fresh checkpoint on a folder that a file sink already wrote to.
-
-    The file sink skips batch ids it has already committed, so a new
-    checkpoint (whose batch ids start at 0 again) would silently drop its
-    first batches. Resume with the folder's checkpoint or write a new folder.
-    """
-    sink_log = sink_path.rstrip("/") + "/_spark_metadata"
-    resumed = _exists(spark, checkpoint.rstrip("/") + "/offsets")
-    if _exists(spark, sink_log) and not resumed:
-        raise SinkOwnedByAnotherCheckpoint(
-            f"{sink_path} already holds committed batches of another checkpoint; "
-            "resume with that checkpoint or write to a new folder"
-        )
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
@@ -155,6 +132,9 @@ def stream_with_quarantine(
     a restart repeats neither output.
     """
 
+    for folder in (lake_path, quarantine_path):
+        guard_sink_checkpoint(records.sparkSession, folder, checkpoint, marker="")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = record_status(batch, keep=RECORD_COLUMNS).persist()
         try:

@@ -21,7 +21,7 @@ from fleetlens.functions import count_true, live_key, ratio
 from fleetlens.operators.windows import LIVE_TTL_SECONDS, WINDOW, WINDOW_END_FORMAT, timed_builds
 from fleetlens.sources.records import decode_events
 from fleetlens.sources.writers import replace_table
-from fleetlens.streaming.batches import write_batch_partition
+from fleetlens.streaming.batches import guard_sink_checkpoint, write_batch_partition
 from fleetlens.streaming.source import HOT_TRIGGER
 
 WATERMARK = "10 minutes"
@@ -89,6 +89,7 @@ def start_live_health(
     session with the intended shuffle partitions): the state store layout is
     fixed by the checkpoint at the first start.
     """
+    guard_sink_checkpoint(records.sparkSession, changelog_path, checkpoint, marker="")
     sinks = list(extra_sinks or [])
 
     def write(batch: DataFrame, batch_id: int) -> None:

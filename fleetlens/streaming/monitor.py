@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators.windows import WINDOW, timed_builds
 from fleetlens.sources.records import decode_events
-from fleetlens.streaming.batches import write_batch_partition
+from fleetlens.streaming.batches import guard_sink_checkpoint, write_batch_partition
 from fleetlens.streaming.hot import WATERMARK
 from fleetlens.streaming.source import HOT_TRIGGER
 
@@ -29,6 +29,7 @@ def start_ingest_rate(
     query_name: str = "ingest_rate",
 ) -> StreamingQuery:
     """Per topic and broker-time window: records and payload bytes of each batch."""
+    guard_sink_checkpoint(records.sparkSession, path, checkpoint, marker="")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("topic", F.window("timestamp", window).alias("w")).agg(
@@ -101,6 +102,7 @@ def start_late_drop_audit(
     and its newest build time; the running newest time is kept in the sink
     and re-read from that log only after a restart.
     """
+    guard_sink_checkpoint(records.sparkSession, path, checkpoint, marker="")
     state: dict = {"batch_id": None, "max_event_time": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:

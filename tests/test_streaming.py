@@ -275,3 +275,22 @@ def test_snapshot_at_an_earlier_instant_expires_by_event_time(spark):
     assert at_nine == {("macOS", "M1"): "2024-01-10 09:01:00", ("iOS", "A17"): "2024-01-10 08:31:00"}
     latest = {(r.platform, r.hardware): r.window_end for r in hot.live_snapshot(log).collect()}
     assert latest == {("macOS", "M1"): "2024-01-10 10:01:00"}
+
+
+def test_changelog_refuses_a_fresh_checkpoint(spark, small_dir):
+    root = work_dir(spark, "changelog_owner")
+    session = hot.hot_session(spark)
+    q = hot.start_live_health(
+        read_record_files(session, small_dir, "fleet_records.parquet"),
+        f"{root}/changelog",
+        f"{root}/cp",
+        {"availableNow": True},
+    )
+    await_pipeline([q], until_all=True)
+    with pytest.raises(cold.SinkOwnedByAnotherCheckpoint):
+        hot.start_live_health(
+            read_record_files(session, small_dir, "fleet_records.parquet"),
+            f"{root}/changelog",
+            f"{root}/cp2",
+            {"availableNow": True},
+        )

@@ -8,7 +8,7 @@ ever dropped from the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -69,12 +69,6 @@ def ingest_rate(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-AUDIT_SCHEMA = (
-    "window_start timestamp, window_end timestamp, platform string, hardware string, "
-    "dropped_builds bigint, max_event_time timestamp"
-)
-
-
 def _prior_event_time(spark: SparkSession, path: str, batch_id: int):
     """Newest build time of all batches before ``batch_id`` (None before any)."""
     try:
@@ -114,8 +108,20 @@ def start_late_drop_audit(
             prior = state["max_event_time"]
         else:
             prior = _prior_event_time(spark, path, batch_id)
-        newest = builds.agg(F.max("timestamp")).first()[0]
-        rows = spark.createDataFrame([(None, None, None, None, None, newest)], AUDIT_SCHEMA)
+        # The batch's newest build time is both written (for restarts) and
+        # observed during the same write, so each batch runs one job.
+        seen = Observation(f"late_drops_{batch_id}")
+        newest_row = builds.observe(seen, F.max("timestamp").alias("newest")).agg(
+            F.max("timestamp").alias("max_event_time")
+        )
+        rows = newest_row.select(
+            F.lit(None).cast("timestamp").alias("window_start"),
+            F.lit(None).cast("timestamp").alias("window_end"),
+            F.lit(None).cast("string").alias("platform"),
+            F.lit(None).cast("string").alias("hardware"),
+            F.lit(None).cast("bigint").alias("dropped_builds"),
+            "max_event_time",
+        )
         if prior is not None:
             cutoff = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {watermark}")
             dropped = (
@@ -133,6 +139,7 @@ def start_late_drop_audit(
             )
             rows = rows.unionByName(dropped)
         write_batch_partition(rows.coalesce(1), path, batch_id)
+        newest = seen.get.get("newest")
         candidates = [t for t in (prior, newest) if t is not None]
         state.update(batch_id=batch_id, max_event_time=max(candidates) if candidates else None)
 

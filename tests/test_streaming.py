@@ -27,9 +27,17 @@ def _records(spark, data_dir):
     return read_records(spark, table_path(data_dir, "fleet_records"))
 
 
-def test_cold_path_lands_every_record_decoded(spark, small_dir):
-    landed = jobs.stream_to_lake(spark, small_dir)
-    batch = decode_events(_records(spark, small_dir)).select(*EVENT_COLUMNS)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def stream_dir(request, small_dir):
+    path = os.path.join(os.path.dirname(small_dir), request.param)
+    if not os.path.exists(path):
+        pytest.skip(f"{request.param} is missing")
+    return path
+
+
+def test_cold_path_lands_every_record_decoded(spark, stream_dir):
+    landed = jobs.stream_to_lake(spark, stream_dir)
+    batch = decode_events(_records(spark, stream_dir)).select(*EVENT_COLUMNS)
     assert landed.count() == batch.count()
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
 
@@ -40,9 +48,9 @@ def test_table_sink_gives_the_same_rows(spark, small_dir):
     assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
 
 
-def test_hot_path_in_one_batch_equals_batch_windows(spark, small_dir):
-    streamed = jobs.stream_live_health(spark, small_dir)
-    batch = windows.windowed_build_health(decode_events(_records(spark, small_dir)))
+def test_hot_path_in_one_batch_equals_batch_windows(spark, stream_dir):
+    streamed = jobs.stream_live_health(spark, stream_dir)
+    batch = windows.windowed_build_health(decode_events(_records(spark, stream_dir)))
     cols = streamed.columns
     assert streamed.exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed).count() == 0
@@ -58,9 +66,9 @@ def test_snapshot_is_newest_window_per_pair(spark, small_dir):
     assert want.select(*cols).exceptAll(snap).count() == 0
 
 
-def test_quarantine_splits_records_without_loss(spark, small_dir):
-    quarantined = jobs.quarantine_bad_records(spark, small_dir)
-    statuses = quality.record_status(_records(spark, small_dir), keep=RECORD_COLUMNS)
+def test_quarantine_splits_records_without_loss(spark, stream_dir):
+    quarantined = jobs.quarantine_bad_records(spark, stream_dir)
+    statuses = quality.record_status(_records(spark, stream_dir), keep=RECORD_COLUMNS)
     bad = statuses.where(F.col("status").isin(*cold.QUARANTINED)).select(*RECORD_COLUMNS, F.col("status").alias("reason"))
     assert quarantined.exceptAll(bad).count() == 0 and bad.exceptAll(quarantined).count() == 0
 

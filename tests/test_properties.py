@@ -153,7 +153,8 @@ def _live_at(writes, as_of, ttl=3600):
     return live_rows
 
 
-def test_timeline_matches_replaying_every_hour(spark, data_dir):
+@pytest.mark.parametrize("ttl", [1800, 3600, 9000])
+def test_timeline_matches_replaying_every_hour(spark, data_dir, ttl):
     import datetime as dt
 
     raw = pq.read_table(os.path.join(data_dir, "live_writes.parquet")).to_pylist()
@@ -167,7 +168,7 @@ def test_timeline_matches_replaying_every_hour(spark, data_dir):
     want = {}
     h = next_hour(first)
     while h <= next_hour(last):
-        rows = _live_at(raw, h)
+        rows = _live_at(raw, h, ttl)
         bc = [int(w["build_count"]) if w["build_count"] is not None else 0 for w in rows]
         sr = [float(w["success_rate"]) if w["success_rate"] is not None else 0.0 for w in rows]
         total = sum(bc)
@@ -175,7 +176,10 @@ def test_timeline_matches_replaying_every_hour(spark, data_dir):
         want[h.astimezone(dt.timezone.utc).replace(tzinfo=None)] = (total, rate, len(rows))
         h += dt.timedelta(hours=1)
     writes = read_live_writes(spark, os.path.join(data_dir, "live_writes.parquet"))
-    got = {r.as_of: (r.total_builds, r.success_rate, r.active_combos) for r in changelog.fleet_summary_timeline(writes).collect()}
+    got = {
+        r.as_of: (r.total_builds, r.success_rate, r.active_combos)
+        for r in changelog.fleet_summary_timeline(writes, ttl).collect()
+    }
     assert got.keys() == want.keys()
     for k, (total, rate, n) in want.items():
         assert got[k][0] == total and got[k][2] == n

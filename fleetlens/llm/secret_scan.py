@@ -138,6 +138,7 @@ def findings_by_path(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
             ).alias("found")
         )
     )
+    spans = stored(spans, "findings")  # a plain join side: a blob held by very many documents can be split
     nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     return address_versions(docs).join(spans, "blob", "left").select(
         "doc_id", "blob", F.coalesce("found", nothing).alias("found")

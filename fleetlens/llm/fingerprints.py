@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
+#: Texts in one run at most, so that a text's place in it fits in 16 bits.
+MOST_TEXTS = 1 << 16
 _INVERSE = pow(BASE, -1, 1 << 64)
 _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -66,6 +68,7 @@ def text_slices(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, in
     start = 0
     while start < len(column):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
+        end = min(end, start + MOST_TEXTS)
         yield start, end, data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
         start = end
 

@@ -49,6 +49,11 @@ def pack(keys: np.ndarray, bits: int, columns: dict[str, np.ndarray], names: lis
     yield pa.RecordBatch.from_pydict(packed)
 
 
+def short(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits of each key after those that number its bucket."""
+    return (keys >> np.uint64(32 - bits)).astype(np.uint32)
+
+
 def _binary(values: np.ndarray, begin: np.ndarray) -> pa.Array:
     """Stretches of an array, from each entry of ``begin`` to the next, as binary values."""
     values = np.ascontiguousarray(values)
@@ -71,23 +76,32 @@ def pack_known(doc: np.ndarray, version: np.ndarray, place: np.ndarray, bits: in
     A key that very many documents share would otherwise gather all of them in its bucket; this
     way each batch sends it once.
     """
-    columns = dict(zip(KNOWN, (doc, version, place.astype(np.uint32)), strict=True))
+    columns = dict(zip(KNOWN, (doc, version, place), strict=True))
     yield from pack(mix(doc.astype(np.int64).view(np.uint64)), bits, columns, names)
 
 
-def unpack_places(table: pa.Table, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack_places(table: pa.Table, names: list[str], kind: type = np.uint32) -> list[np.ndarray]:
     """Packed columns of doc_id, text version and place."""
-    return tuple(unpack(table, name, kind) for name, kind in zip(names, (np.int64, np.int64, np.uint32), strict=True))
+    return [unpack(table, name, x) for name, x in zip(names, (np.int64, np.int64, kind), strict=True)]
+
+
+def later_entries(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries whose key a smaller doc has too, and those of the smallest doc of each key."""
+    order = np.lexsort((doc, keys))
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[order][1:] != keys[order][:-1]
+    earliest = doc[order][first][np.cumsum(first) - 1]
+    return order[doc[order] > earliest], order[doc[order] == earliest]
 
 
 def by_document(doc: np.ndarray, version: np.ndarray, place: np.ndarray) -> pa.Table:
-    """One row per document and text version with its places, packed in 4 bytes each."""
+    """One row per document and text version with its places, packed."""
     order = np.lexsort((version, doc))
     doc, version, place = doc[order], version[order], place[order]
     first = np.ones(len(doc), bool)
     first[1:] = (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
     begin = np.flatnonzero(first)
-    places = _binary(place.astype(np.uint32), np.append(begin, len(doc)))
+    places = _binary(place, np.append(begin, len(doc)))
     return pa.table({"doc_id": doc[begin], "version": version[begin], "places": places})
 
 
@@ -99,12 +113,11 @@ def gather_places(found: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "version").agg(F.collect_list("places").alias("places"))
 
 
-def places_of(values: list[list[bytes] | None]) -> tuple[np.ndarray, np.ndarray]:
+def places_of(values: list[list[bytes] | None], kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
     """The gathered places of several texts in one array, and each one's text number."""
     joined = [b"".join(x or ()) for x in values]
-    return np.frombuffer(b"".join(joined), np.uint32).astype(np.int64), np.repeat(
-        np.arange(len(joined)), [len(x) // 4 for x in joined]
-    )
+    sizes = [len(x) // np.dtype(kind).itemsize for x in joined]
+    return np.frombuffer(b"".join(joined), kind).astype(np.int64), np.repeat(np.arange(len(joined)), sizes)
 
 
 #: Stands for a missing doc_id in joins. Such rows have no place in the order and lose nothing.

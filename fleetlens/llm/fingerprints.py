@@ -56,6 +56,11 @@ class Sequence:
         return (self.sums[width:] - self.sums[:n]) * powers(len(self.sums))[1][:n]
 
 
+def byte_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """Fingerprints of all stretches of ``width`` bytes."""
+    return mix(Sequence(_BYTE_HASHES[data]).windows(width))
+
+
 def text_slices(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts with about ``most`` bytes together, so that work arrays stay in cache.
 

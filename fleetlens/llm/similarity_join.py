@@ -177,8 +177,8 @@ def find_similar(
     threshold: float = 0.8,
     n: int = 5,
     tolerance: float = 1e-6,
-    part_texts: int = 1000,
-    part_grams: int = 1_000_000,
+    part_texts: int = 600,
+    part_grams: int = 300_000,
 ) -> DataFrame:
     """Groups of documents whose word n-gram sets have a Jaccard similarity of ``threshold`` or more.
 

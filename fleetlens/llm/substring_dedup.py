@@ -56,13 +56,13 @@ def _index_and_probe(block: int, bits: int):
             kept = np.ones(len(probes), bool)
             kept[2:] = probes[2:] != probes[:-2]
             probes = probes[kept]
-            yield from buckets.pack(probes, bits, {"probes": _short(probes, bits)}, INDEX)
+            yield from buckets.pack(probes, bits, {"probes": buckets.short(probes, bits)}, INDEX)
             if index:
                 keys, places = np.concatenate(index), [np.concatenate(x) for x in (doc, version, place)]
                 common = _twice(probes, keys & ~np.uint64(0xFFFF))
                 yield from buckets.pack_known(*(x[common] for x in places), bits, INDEX)
                 keys, places = keys[~common], [x[~common] for x in places]
-                columns = dict(zip(PLACE, places, strict=True)) | {"index": _short(keys, bits)}
+                columns = dict(zip(PLACE, places, strict=True)) | {"index": buckets.short(keys, bits)}
                 yield from buckets.pack(keys, bits, columns, INDEX)
 
     return emit
@@ -73,11 +73,6 @@ INDEX = ["probes", "index", *PLACE, *buckets.KNOWN]
 WINDOWS = ["key", *PLACE, *buckets.KNOWN]
 
 
-def _short(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The 32 bits of each key after those that number its bucket."""
-    return (keys >> np.uint64(32 - bits)).astype(np.uint32)
-
-
 def _twice(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys are at least twice in an ordered array."""
     return np.searchsorted(ordered, keys, "right") - np.searchsorted(ordered, keys, "left") > 1
@@ -95,15 +90,6 @@ def _anchors(table: pa.Table) -> pa.Table:
     return _with_known(table, [x[common] for x in buckets.unpack_places(table, PLACE)])
 
 
-def _later(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries whose key a smaller doc has too, and those of the smallest doc of each key."""
-    order = np.lexsort((doc, keys))
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[order][1:] != keys[order][:-1]
-    earliest = doc[order][first][np.cumsum(first) - 1]
-    return order[doc[order] > earliest], order[doc[order] == earliest]
-
-
 def _windows_at_anchors(window: int, block: int, bits: int):
     """Fingerprints of all windows that hold an anchor."""
 
@@ -125,7 +111,7 @@ def _windows_at_anchors(window: int, block: int, bits: int):
                 found.append((keys, ids[start + text], versions[start + text], (at - first[text]).astype(np.uint32)))
             if found:
                 keys, *places = (np.concatenate(x) for x in zip(*found, strict=True))
-                later, earliest = _later(keys, places[0])
+                later, earliest = buckets.later_entries(keys, places[0])
                 yield from buckets.pack_known(*(x[later] for x in places), bits, WINDOWS)
                 earliest.sort()
                 keys, places = keys[earliest], [x[earliest] for x in places]
@@ -137,7 +123,7 @@ def _windows_at_anchors(window: int, block: int, bits: int):
 def _later_windows(table: pa.Table) -> pa.Table:
     """Windows whose words also stand in a document with a smaller doc_id."""
     places = buckets.unpack_places(table, PLACE)
-    later, _ = _later(buckets.unpack(table, "key", np.uint64), places[0])
+    later, _ = buckets.later_entries(buckets.unpack(table, "key", np.uint64), places[0])
     return _with_known(table, [x[later] for x in places])
 
 

@@ -18,6 +18,8 @@ from fleetlens.llm.fingerprints import mix
 
 #: Bytes of text whose keys go to one bucket, which bounds the memory of the task that gets it.
 BUCKET_BYTES = 16 << 20
+#: Bytes of text whose keys are packed together, which bounds the memory of the task that sends them.
+BATCH_BYTES = 16 << 20
 
 
 def bucket_bits(docs: DataFrame) -> int:
@@ -26,6 +28,19 @@ def bucket_bits(docs: DataFrame) -> int:
     return max(1, math.ceil(math.log2(max(1, size / BUCKET_BYTES))))
 
 
+def in_batches(found: Iterator[tuple[int, tuple]]) -> Iterator[list[np.ndarray]]:
+    """Join the arrays of neighbouring runs of texts, each given with its size in bytes."""
+    waiting, size = [], 0
+    for length, arrays in found:
+        waiting.append(arrays)
+        size += length
+        if size >= BATCH_BYTES:
+            yield [np.concatenate(x) for x in zip(*waiting, strict=True)]
+            waiting, size = [], 0
+    if waiting:
+        yield [np.concatenate(x) for x in zip(*waiting, strict=True)]
+
+
 def schema(names: list[str]) -> str:
     """The columns of a packed exchange."""
     return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
@@ -66,7 +81,9 @@ def unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), kind)
 
 
-#: Columns for entries that a batch could settle by itself.
+#: Columns of a place in a text: doc_id, version of the text, and the place.
+PLACE = ["doc", "version", "place"]
+#: The same for places that a batch could settle by itself.
 KNOWN = ["known_doc", "known_version", "known_place"]
 
 
@@ -94,30 +111,35 @@ def later_entries(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[doc[order] > earliest], order[doc[order] == earliest]
 
 
-def by_document(doc: np.ndarray, version: np.ndarray, place: np.ndarray) -> pa.Table:
-    """One row per document and text version with its places, packed."""
+def send_places(doc: np.ndarray, version: np.ndarray, place: np.ndarray, bits: int) -> pa.Table:
+    """Places on their way back to their documents, packed by bucket of documents."""
     order = np.lexsort((version, doc))
-    doc, version, place = doc[order], version[order], place[order]
-    first = np.ones(len(doc), bool)
-    first[1:] = (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
-    begin = np.flatnonzero(first)
-    places = _binary(place, np.append(begin, len(doc)))
-    return pa.table({"doc_id": doc[begin], "version": version[begin], "places": places})
+    columns = dict(zip(PLACE, (doc[order], version[order], place[order]), strict=True))
+    batches = list(pack(mix(doc[order].view(np.uint64)), bits, columns, PLACE))
+    names = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in PLACE)])
+    return pa.Table.from_batches(batches, names)
 
 
-PLACES = "doc_id long, version long, places binary"
+def gather_places(sent: DataFrame, kind: type = np.uint32) -> DataFrame:
+    """One row per document and text version with all its places (as many as its text is long at most)."""
 
+    def gather(table: pa.Table) -> pa.Table:
+        doc, version, place = unpack_places(table, PLACE, kind)
+        order = np.lexsort((version, doc))
+        doc, version, place = doc[order], version[order], place[order]
+        first = np.ones(len(doc), bool)
+        first[1:] = (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
+        begin = np.flatnonzero(first)
+        return pa.table({"doc_id": doc[begin], "version": version[begin], "places": _binary(place, np.append(begin, len(doc)))})
 
-def gather_places(found: DataFrame) -> DataFrame:
-    """All places of each document in one row (as many as its text is long at most)."""
-    return found.groupBy("doc_id", "version").agg(F.collect_list("places").alias("places"))
+    return sent.groupBy("bucket").applyInArrow(gather, "doc_id long, version long, places binary")
 
 
-def places_of(values: list[list[bytes] | None], kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
+def places_of(values: list[bytes | None], kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
     """The gathered places of several texts in one array, and each one's text number."""
-    joined = [b"".join(x or ()) for x in values]
-    sizes = [len(x) // np.dtype(kind).itemsize for x in joined]
-    return np.frombuffer(b"".join(joined), kind).astype(np.int64), np.repeat(np.arange(len(joined)), sizes)
+    values = [x or b"" for x in values]
+    sizes = [len(x) // np.dtype(kind).itemsize for x in values]
+    return np.frombuffer(b"".join(values), kind).astype(np.int64), np.repeat(np.arange(len(values)), sizes)
 
 
 #: Stands for a missing doc_id in joins. Such rows have no place in the order and lose nothing.

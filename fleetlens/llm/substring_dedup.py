@@ -31,46 +31,43 @@ def _starts(first: np.ndarray, width: int, stride: int = 1) -> tuple[np.ndarray,
 
 
 def _index_and_probe(block: int, bits: int):
-    """Keys of all fixed blocks and of all rolling stretches of a batch of texts, by bucket.
+    """Keys of all fixed blocks and of all rolling stretches of the texts, by bucket.
 
-    A probe key appears once, or twice if at least two texts of the batch have it.
+    A probe key appears once per batch, or twice if at least two texts of the batch have it.
     """
 
-    def emit(batches):
+    def read(batches):
         for batch in batches:
-            probes, index, doc, version, place = [], [], [], [], []
-            ids, versions = batch["doc_id"].to_numpy(zero_copy_only=False), batch["version"].to_numpy()
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             for start, _, data, offsets in text_slices(batch["text"]):
                 words, _, _, first = word_hashes(data, offsets)
                 keys = mix(Sequence(words).windows(block))
                 text, at = _starts(first, block)
                 # Only the leading 48 bits are used; the others hold the text's place in the run.
-                own = np.unique((keys[at] & ~np.uint64(0xFFFF)) | text.astype(np.uint64))
-                probes.append(own & ~np.uint64(0xFFFF))
+                probes = np.unique((keys[at] & ~np.uint64(0xFFFF)) | text.astype(np.uint64)) & ~np.uint64(0xFFFF)
+                yield len(data), (probes, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
                 text, at = _starts(first, block, block)
-                index.append(keys[at])
-                doc.append(ids[start + text])
-                version.append(versions[start + text])
-                place.append((at - first[text]).astype(np.uint32))
-            probes = np.sort(np.concatenate([np.zeros(0, np.uint64), *probes]))
+                place = (at - first[text]).astype(np.uint32)
+                yield 0, (np.zeros(0, np.uint64), keys[at], ids[start + text], versions[start + text], place)
+
+    def emit(batches):
+        for probes, keys, *places in buckets.in_batches(read(batches)):
+            probes = np.sort(probes)
             kept = np.ones(len(probes), bool)
             kept[2:] = probes[2:] != probes[:-2]
             probes = probes[kept]
             yield from buckets.pack(probes, bits, {"probes": buckets.short(probes, bits)}, INDEX)
-            if index:
-                keys, places = np.concatenate(index), [np.concatenate(x) for x in (doc, version, place)]
-                common = _twice(probes, keys & ~np.uint64(0xFFFF))
-                yield from buckets.pack_known(*(x[common] for x in places), bits, INDEX)
-                keys, places = keys[~common], [x[~common] for x in places]
-                columns = dict(zip(PLACE, places, strict=True)) | {"index": buckets.short(keys, bits)}
-                yield from buckets.pack(keys, bits, columns, INDEX)
+            common = _twice(probes, keys & ~np.uint64(0xFFFF))
+            yield from buckets.pack_known(*(x[common] for x in places), bits, INDEX)
+            keys, places = keys[~common], [x[~common] for x in places]
+            columns = dict(zip(buckets.PLACE, places, strict=True)) | {"index": buckets.short(keys, bits)}
+            yield from buckets.pack(keys, bits, columns, INDEX)
 
     return emit
 
 
-PLACE = ["doc", "version", "place"]
-INDEX = ["probes", "index", *PLACE, *buckets.KNOWN]
-WINDOWS = ["key", *PLACE, *buckets.KNOWN]
+INDEX = ["probes", "index", *buckets.PLACE, *buckets.KNOWN]
+WINDOWS = ["key", *buckets.PLACE, *buckets.KNOWN]
 
 
 def _twice(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -78,24 +75,27 @@ def _twice(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, keys, "right") - np.searchsorted(ordered, keys, "left") > 1
 
 
-def _with_known(table: pa.Table, places: list[np.ndarray]) -> pa.Table:
+def _with_known(table: pa.Table, places: list[np.ndarray], bits: int) -> pa.Table:
     known = buckets.unpack_places(table, buckets.KNOWN)
-    return buckets.by_document(*(np.concatenate(x) for x in zip(places, known, strict=True)))
+    return buckets.send_places(*(np.concatenate(x) for x in zip(places, known, strict=True)), bits)
 
 
-def _anchors(table: pa.Table) -> pa.Table:
+def _anchors(bits: int):
     """Blocks of the index that at least two documents have."""
-    probes = np.sort(buckets.unpack(table, "probes", np.uint32))
-    common = _twice(probes, buckets.unpack(table, "index", np.uint32))
-    return _with_known(table, [x[common] for x in buckets.unpack_places(table, PLACE)])
+
+    def find(table: pa.Table) -> pa.Table:
+        probes = np.sort(buckets.unpack(table, "probes", np.uint32))
+        common = _twice(probes, buckets.unpack(table, "index", np.uint32))
+        return _with_known(table, [x[common] for x in buckets.unpack_places(table, buckets.PLACE)], bits)
+
+    return find
 
 
 def _windows_at_anchors(window: int, block: int, bits: int):
     """Fingerprints of all windows that hold an anchor."""
 
-    def emit(batches):
+    def read(batches):
         for batch in batches:
-            found = []
             ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             for start, end, data, offsets in text_slices(batch["text"]):
                 words, _, _, first = word_hashes(data, offsets)
@@ -108,23 +108,28 @@ def _windows_at_anchors(window: int, block: int, bits: int):
                 at = np.flatnonzero(np.cumsum(depth))
                 text = np.searchsorted(first, at, "right") - 1
                 keys = mix(Sequence(words).windows(window))[at]
-                found.append((keys, ids[start + text], versions[start + text], (at - first[text]).astype(np.uint32)))
-            if found:
-                keys, *places = (np.concatenate(x) for x in zip(*found, strict=True))
-                later, earliest = buckets.later_entries(keys, places[0])
-                yield from buckets.pack_known(*(x[later] for x in places), bits, WINDOWS)
-                earliest.sort()
-                keys, places = keys[earliest], [x[earliest] for x in places]
-                yield from buckets.pack(keys, bits, {"key": keys} | dict(zip(PLACE, places, strict=True)), WINDOWS)
+                yield len(data), (keys, ids[start + text], versions[start + text], (at - first[text]).astype(np.uint32))
+
+    def emit(batches):
+        for keys, *places in buckets.in_batches(read(batches)):
+            later, earliest = buckets.later_entries(keys, places[0])
+            yield from buckets.pack_known(*(x[later] for x in places), bits, WINDOWS)
+            earliest.sort()
+            keys, places = keys[earliest], [x[earliest] for x in places]
+            yield from buckets.pack(keys, bits, {"key": keys} | dict(zip(buckets.PLACE, places, strict=True)), WINDOWS)
 
     return emit
 
 
-def _later_windows(table: pa.Table) -> pa.Table:
+def _later_windows(bits: int):
     """Windows whose words also stand in a document with a smaller doc_id."""
-    places = buckets.unpack_places(table, PLACE)
-    later, _ = buckets.later_entries(buckets.unpack(table, "key", np.uint64), places[0])
-    return _with_known(table, [x[later] for x in places])
+
+    def find(table: pa.Table) -> pa.Table:
+        places = buckets.unpack_places(table, buckets.PLACE)
+        later, _ = buckets.later_entries(buckets.unpack(table, "key", np.uint64), places[0])
+        return _with_known(table, [x[later] for x in places], bits)
+
+    return find
 
 
 def _cut(window: int):
@@ -169,13 +174,13 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         texts.where(F.col("doc_id") != buckets.NO_ID)
         .mapInArrow(_index_and_probe(block, bits), buckets.schema(INDEX))
         .groupBy("bucket")
-        .applyInArrow(_anchors, buckets.PLACES)
+        .applyInArrow(_anchors(bits), buckets.schema(buckets.PLACE))
     )
     anchors = stored(anchors, "anchors")
     windows = texts.join(buckets.gather_places(anchors), ["doc_id", "version"]).mapInArrow(
         _windows_at_anchors(window, block, bits), buckets.schema(WINDOWS)
     )
-    later = windows.groupBy("bucket").applyInArrow(_later_windows, buckets.PLACES)
+    later = windows.groupBy("bucket").applyInArrow(_later_windows(bits), buckets.schema(buckets.PLACE))
     return (
         texts.join(buckets.gather_places(later), ["doc_id", "version"], "left")
         .mapInArrow(_cut(window), "doc_id long, kept_text string, n_words long, n_removed long")

@@ -24,9 +24,8 @@ from fleetlens.llm.tables import read_documents, stored
 ANCHOR = 20
 #: Strings in a run at most.
 RUN = 31
-PLACE = ["doc", "version", "place"]
-ANCHORS = ["key", *PLACE, *buckets.KNOWN]
-RUNS = ["key", "string", *PLACE, *buckets.KNOWN]
+ANCHORS = ["key", *buckets.PLACE, *buckets.KNOWN]
+RUNS = ["key", "string", *buckets.PLACE, *buckets.KNOWN]
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -62,25 +61,25 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
 
 
 def _anchors(length: int, bits: int):
-    """Anchors of a batch of texts, by bucket."""
+    """Anchors of the texts, by bucket."""
 
-    def emit(batches):
+    def read(batches):
         for batch in batches:
-            found = []
             ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-            for first, _, data, offsets in text_slices(batch["text"]):
+            for row, _, data, offsets in text_slices(batch["text"]):
                 start, _, keys, text = anchor_runs(data, offsets, length)
-                found.append((keys, ids[first + text], versions[first + text], (start - offsets[text]).astype(np.uint32)))
-            if found:
-                keys, *places = (np.concatenate(x) for x in zip(*found, strict=True))
-                common = _in_several(keys, places[0])
-                yield from buckets.pack_known(*(x[common] for x in places), bits, ANCHORS)
-                # One entry speaks for all of the batch.
-                told = np.flatnonzero(common)
-                told = told[np.unique(keys[told], return_index=True)[1]]
-                sent = np.sort(np.concatenate([np.flatnonzero(~common), told]))
-                columns = dict(zip(PLACE, (x[sent] for x in places), strict=True))
-                yield from buckets.pack(keys[sent], bits, columns | {"key": buckets.short(keys[sent], bits)}, ANCHORS)
+                yield len(data), (keys, ids[row + text], versions[row + text], (start - offsets[text]).astype(np.uint32))
+
+    def emit(batches):
+        for keys, *places in buckets.in_batches(read(batches)):
+            common = _in_several(keys, places[0])
+            yield from buckets.pack_known(*(x[common] for x in places), bits, ANCHORS)
+            # One entry speaks for all of the batch.
+            told = np.flatnonzero(common)
+            told = told[np.unique(keys[told], return_index=True)[1]]
+            sent = np.sort(np.concatenate([np.flatnonzero(~common), told]))
+            columns = dict(zip(buckets.PLACE, (x[sent] for x in places), strict=True))
+            yield from buckets.pack(keys[sent], bits, columns | {"key": buckets.short(keys[sent], bits)}, ANCHORS)
 
     return emit
 
@@ -97,12 +96,16 @@ def _in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return several
 
 
-def _common_anchors(table: pa.Table) -> pa.Table:
+def _common_anchors(bits: int):
     """Runs whose anchor at least two documents have."""
-    places = buckets.unpack_places(table, PLACE)
-    common = _in_several(buckets.unpack(table, "key", np.uint32), places[0])
-    known = buckets.unpack_places(table, buckets.KNOWN)
-    return buckets.by_document(*(np.concatenate([x[common], y]) for x, y in zip(places, known, strict=True)))
+
+    def find(table: pa.Table) -> pa.Table:
+        places = buckets.unpack_places(table, buckets.PLACE)
+        common = _in_several(buckets.unpack(table, "key", np.uint32), places[0])
+        known = buckets.unpack_places(table, buckets.KNOWN)
+        return buckets.send_places(*(np.concatenate([x[common], y]) for x, y in zip(places, known, strict=True)), bits)
+
+    return find
 
 
 def _runs_at_anchors(length: int, bits: int):
@@ -112,29 +115,31 @@ def _runs_at_anchors(length: int, bits: int):
     """
     size = RUN + length - 1
 
-    def emit(batches):
+    def read(batches):
         for batch in batches:
-            found = []
             ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             for row, end, data, offsets in text_slices(batch["text"]):
                 place, text = buckets.places_of(batch["places"].slice(row, end - row).to_pylist())
                 wanted = np.zeros(len(data) + 1, bool)
                 wanted[offsets[text] + place] = True
-                start, count, keys, text = (x[wanted[y[0]]] for y in [anchor_runs(data, offsets, length)] for x in y)
+                runs = anchor_runs(data, offsets, length)
+                start, count, keys, text = (x[wanted[runs[0]]] for x in runs)
                 padded = np.concatenate([data, np.zeros(size, np.uint8)])
                 strings = np.lib.stride_tricks.sliding_window_view(padded, size)[start]
                 strings[np.arange(size) >= (count + length - 1)[:, None]] = 0
                 # The number of strings in the run is its last byte.
                 strings = np.column_stack([strings, count.astype(np.uint8)]).view(f"V{size + 1}").ravel()
-                found.append((strings, keys, ids[row + text], versions[row + text], _span(start - offsets[text], count, length)))
-            if found:
-                strings, keys, *places = (np.concatenate(x) for x in zip(*found, strict=True))
-                later, earliest = buckets.later_entries(_numbered(strings), places[0])
-                yield from buckets.pack_known(*(x[later] for x in places), bits, RUNS)
-                earliest.sort()
-                columns = dict(zip(PLACE, (x[earliest] for x in places), strict=True))
-                columns |= {"key": buckets.short(keys[earliest], bits), "string": strings[earliest]}
-                yield from buckets.pack(keys[earliest], bits, columns, RUNS)
+                spans = _span(start - offsets[text], count, length)
+                yield len(data), (strings, keys, ids[row + text], versions[row + text], spans)
+
+    def emit(batches):
+        for strings, keys, *places in buckets.in_batches(read(batches)):
+            later, earliest = buckets.later_entries(_numbered(strings), places[0])
+            yield from buckets.pack_known(*(x[later] for x in places), bits, RUNS)
+            earliest.sort()
+            columns = dict(zip(buckets.PLACE, (x[earliest] for x in places), strict=True))
+            columns |= {"key": buckets.short(keys[earliest], bits), "string": strings[earliest]}
+            yield from buckets.pack(keys[earliest], bits, columns, RUNS)
 
     return emit
 
@@ -150,40 +155,54 @@ def _numbered(strings: np.ndarray) -> np.ndarray:
     return column.dictionary_encode().indices.to_numpy()
 
 
-def _repeated_spans(length: int):
-    """Spans of a bucket's runs that also stand in a document with a smaller doc_id."""
-    size = RUN + length
+def _repeated_strings(strings: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """For distinct runs, which of their strings also stand in a run of a smaller owner."""
+    data = strings.view(np.uint8).reshape(-1, strings.itemsize)
+    run, offset = np.nonzero(np.arange(RUN) < data[:, -1:])
+    order, group = sort_suffixes(data.ravel(), run * strings.itemsize + offset, length)
+    owner = owner[run[order]]
+    least = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))
+    repeated = order[owner > least[group]]
+    marked = np.zeros((len(strings), RUN), bool)
+    marked[run[repeated], offset[repeated]] = True
+    return marked
+
+
+def _repeated_spans(length: int, bits: int, portion: int = 20000):
+    """Spans of a bucket's runs that also stand in a document with a smaller doc_id.
+
+    Anchors are worked on about ``portion`` runs at a time, which bounds the sort's memory.
+    """
 
     def find(table: pa.Table) -> pa.Table:
         known = buckets.unpack_places(table, buckets.KNOWN, np.uint64)
-        places = buckets.unpack_places(table, PLACE, np.uint64)
-        strings, keys = buckets.unpack(table, "string", np.dtype(f"V{size}")), buckets.unpack(table, "key", np.uint32)
+        places = buckets.unpack_places(table, buckets.PLACE, np.uint64)
+        strings, keys = buckets.unpack(table, "string", np.dtype(f"V{RUN + length}")), buckets.unpack(table, "key", np.uint32)
         number = _numbered(strings)
         later, earliest = buckets.later_entries(number, places[0])
         # Each distinct run once; those that are their anchor's only one have nothing to meet.
         distinct, one = np.unique(number[earliest], return_index=True)
         one = earliest[one]
         _, anchor, runs = np.unique(keys[one], return_inverse=True, return_counts=True)
-        one, distinct = one[runs[anchor] > 1], distinct[runs[anchor] > 1]
-        data = strings[one].view(np.uint8).reshape(-1, size)
-        row, offset = np.nonzero(np.arange(RUN) < data[:, -1:])
-        order, group = sort_suffixes(data.ravel(), row * size + offset, length)
-        owner = places[0][one][row[order]]
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        least = np.minimum.reduceat(owner, first) if len(first) else owner
-        repeated = order[owner > least[group]]
-        marked = np.zeros((len(one) + 1, RUN + 2), np.int8)
-        marked[row[repeated], offset[repeated] + 1] = 1
-        # Every place of the run in its earliest document gets the same marks.
+        several = np.flatnonzero(runs[anchor] > 1)
+        several = several[np.argsort(anchor[several], kind="stable")]
+        cuts = np.flatnonzero(np.diff(anchor[several], prepend=-1))
+        cuts = cuts[np.unique(cuts // portion, return_index=True)[1]]
+        marked = np.zeros((len(distinct), RUN), bool)
+        for low, high in zip(cuts, np.append(cuts, len(several))[1:], strict=True):
+            part = several[low:high]
+            marked[part] = _repeated_strings(strings[one[part]], places[0][one[part]], length)
+        # Every place of a run in its earliest document gets the same marks.
         at = np.searchsorted(distinct, number[earliest])
-        at[at == len(distinct)] = 0
-        met = distinct[at] == number[earliest] if len(distinct) else np.zeros(len(earliest), bool)
-        earliest, edges = earliest[met], np.diff(marked[at[met]], axis=1)
+        met = marked.any(axis=1)[at]
+        earliest, at = earliest[met], at[met]
+        edges = np.diff(marked[at].astype(np.int8), axis=1, prepend=0, append=0)
         run, begin = np.nonzero(edges == 1)
         _, end = np.nonzero(edges == -1)
         start = (places[2][earliest[run]] >> np.uint64(32)).astype(np.int64)
         partly = [places[0][earliest[run]], places[1][earliest[run]], _span(start + begin, end - begin, length)]
-        return buckets.by_document(*(np.concatenate([x[later], y, z]) for x, y, z in zip(places, partly, known, strict=True)))
+        parts = zip(places, partly, known, strict=True)
+        return buckets.send_places(*(np.concatenate([x[later], y, z]) for x, y, z in parts), bits)
 
     return find
 
@@ -228,15 +247,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.where(F.col("doc_id") != buckets.NO_ID)
         .mapInArrow(_anchors(length, bits), buckets.schema(ANCHORS))
         .groupBy("bucket")
-        .applyInArrow(_common_anchors, buckets.PLACES)
+        .applyInArrow(_common_anchors(bits), buckets.schema(buckets.PLACE))
     )
     anchors = stored(anchors, "anchors")
     runs = texts.join(buckets.gather_places(anchors), ["doc_id", "version"]).mapInArrow(
         _runs_at_anchors(length, bits), buckets.schema(RUNS)
     )
-    spans = runs.groupBy("bucket").applyInArrow(_repeated_spans(length), buckets.PLACES)
+    spans = runs.groupBy("bucket").applyInArrow(_repeated_spans(length, bits), buckets.schema(buckets.PLACE))
     return (
-        texts.join(buckets.gather_places(spans), ["doc_id", "version"], "left")
+        texts.join(buckets.gather_places(spans, np.uint64), ["doc_id", "version"], "left")
         .mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
         .withColumn("doc_id", F.nullif("doc_id", F.lit(buckets.NO_ID)))
     )

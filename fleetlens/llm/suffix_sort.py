@@ -95,7 +95,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, length: int, depth: int = 40
     order, group = _shallow(_symbols(data), at, depth)
     if depth == length:
         return order, group
-    tails = data[at[order][:, None] + np.arange(depth, length)]
+    tails = np.lib.stride_tricks.sliding_window_view(data, length - depth)[at[order] + depth]
     begin = np.flatnonzero(np.diff(group, prepend=-1))
     # A group whose tails are all the same needs no trie.
     differs = (tails != tails[begin[group]]).any(axis=1)

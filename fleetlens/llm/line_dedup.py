@@ -18,7 +18,10 @@ from fleetlens.llm.tables import read_documents, stored
 
 #: Words are counted in this many hash classes, which is enough to order them by rarity.
 CLASSES = 1 << 14
+#: Stands for a missing doc_id, which comes last.
 NEVER = (1 << 63) - 1
+#: All joins with texts have this key and so share one exchange of them.
+KEY = ["doc_id", "row"]
 
 
 def line_words(line: Column) -> Column:
@@ -30,18 +33,19 @@ def _class(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 50).cast("int")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, text) without nulls; ``row`` keeps apart rows that repeat a doc_id with another text."""
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """(doc_id, row, text) without nulls, and ``more``; ``row`` keeps apart rows that repeat a doc_id with another text."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc_id"),
         F.xxhash64("doc_id", text).alias("row"),
         text.alias("text"),
+        *more,
     )
 
 
 def rarity_ranks(texts: DataFrame) -> DataFrame:
-    """One row with the rank of each hash class of words, the rarest first."""
+    """One row with the rank of each hash class of words, the rarest first, in the leading 16 bits."""
     counts = (
         texts.select(F.explode(line_words(F.col("text"))).alias("word"))
         .groupBy(_class(F.xxhash64("word")).alias("class"))
@@ -51,7 +55,7 @@ def rarity_ranks(texts: DataFrame) -> DataFrame:
     ranked = every.join(counts, "class", "left").select(F.struct(F.coalesce("count", F.lit(0)), "class").alias("at"))
     ordered = ranked.agg(F.array_sort(F.collect_list("at")).alias("at"))
     by_class = F.array_sort(F.transform("at", lambda x, rank: F.struct(x["class"].alias("class"), rank.alias("rank"))))
-    return ordered.select(F.transform(by_class, lambda x: x["rank"]).alias("ranks"))
+    return ordered.select(F.transform(by_class, lambda x: F.shiftleft(x["rank"].cast("long"), 48)).alias("ranks"))
 
 
 def _signed_lines(texts: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
@@ -59,9 +63,8 @@ def _signed_lines(texts: DataFrame, ranks: DataFrame, threshold: float) -> DataF
 
     A word's code is its rarity, then its hash, so that codes sort from rare to frequent.
     """
-    code = lambda word: F.shiftleft(F.get("ranks", _class(F.xxhash64(word))).cast("long"), 48) + F.shiftrightunsigned(
-        F.shiftleft(F.xxhash64(word), 14), 16
-    )
+    hashes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
+    codes = F.transform(hashes, lambda x: F.get("ranks", _class(x)).bitwiseOR(x.bitwiseAND(F.lit((1 << 48) - 1))))
     n = F.size("codes")
     prefix = F.slice("codes", 1, n - F.ceil(n * threshold - 1e-9).cast("int") + 1)
     return (
@@ -69,10 +72,15 @@ def _signed_lines(texts: DataFrame, ranks: DataFrame, threshold: float) -> DataF
         .withColumn("ranks", ranks.scalar())
         .select(
             F.struct("doc_id", "row", "line_no").alias("at"),
-            F.array_sort(F.array_distinct(F.transform(line_words(F.col("line")), code))).alias("codes"),
+            F.sort_array(F.array_distinct(codes)).alias("codes"),
         )
         .where(n > 0)
-        .select("at", n.alias("n"), F.xxhash64("codes").alias("words"), F.transform(prefix, lambda x: F.shiftrightunsigned(x, 31).cast("int")).alias("prefix"))
+        .select(
+            "at",
+            n.alias("n"),
+            F.xxhash64("codes").alias("words"),
+            F.transform(prefix, lambda x: F.shiftrightunsigned(x, 31).cast("int")).alias("prefix"),
+        )
     )
 
 
@@ -93,13 +101,13 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The later lines (column x) of those pairs whose words are similar enough."""
-    asked = pairs.select("y").distinct().groupBy(F.col("y.row").alias("row")).agg(F.collect_list("y").alias("ys"))
-    lines = texts.join(asked, "row").select(F.split("text", "\n").alias("lines"), F.explode("ys").alias("y"))
+    asked = pairs.select("y").distinct().groupBy("y.doc_id", "y.row").agg(F.collect_list("y").alias("ys"))
+    lines = texts.join(asked, KEY).select(F.split("text", "\n").alias("lines"), F.explode("ys").alias("y"))
     lines = lines.select("y", F.get("lines", F.col("y.line_no")).alias("earlier")).dropDuplicates(["y"])
     asking = (
-        pairs.join(lines, "y").groupBy(F.col("x.row").alias("row")).agg(F.collect_list(F.struct("x", "earlier")).alias("xs"))
+        pairs.join(lines, "y").groupBy("x.doc_id", "x.row").agg(F.collect_list(F.struct("x", "earlier")).alias("xs"))
     )
-    both = texts.join(asking, "row").select(F.split("text", "\n").alias("lines"), F.explode("xs").alias("pair"))
+    both = texts.join(asking, KEY).select(F.split("text", "\n").alias("lines"), F.explode("xs").alias("pair"))
     both = both.select(
         "pair.x",
         F.array_distinct(line_words(F.get("lines", F.col("pair.x.line_no")))).alias("a"),
@@ -110,7 +118,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 
 def repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
-    """(row, removed) with the numbers of the lines that repeat an earlier line."""
+    """(doc_id, row, removed) with the numbers of the lines that repeat an earlier line."""
     ranks = stored(rarity_ranks(texts), "ranks")
     lines = stored(_signed_lines(texts, ranks, threshold), "lines")
     sets = stored(lines.groupBy("words", "n").agg(F.min("at").alias("first"), F.first("prefix").alias("prefix")), "sets")
@@ -124,11 +132,26 @@ def repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     rest = _verified(_candidates(open_lines, listed.withColumnRenamed("x", "y"), threshold), texts, threshold)
     return (
         same.unionByName(settled.withColumnRenamed("x", "at")).unionByName(rest.withColumnRenamed("x", "at"))
-        .groupBy(F.col("at.row").alias("row"))
+        .groupBy("at.doc_id", "at.row")
         .agg(F.collect_set("at.line_no").alias("removed"))
     )
 
 
+def _cut(texts: DataFrame, threshold: float) -> DataFrame:
+    """Add the columns ``lines``, ``removed`` and ``kept_text`` to texts with doc_id, row and text."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    return (
+        texts.join(repeated_lines(texts.select(*KEY, "text"), threshold), KEY, "left")
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn(
+            "kept_text",
+            F.when(F.col("removed").isNull(), F.col("text")).otherwise(
+                F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+            ),
+        )
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Texts without the lines that repeat, or nearly repeat, an earlier line.
 
@@ -140,23 +163,25 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     repeat a doc_id and its text are one document. Other columns are ignored; an empty table gives no
     rows. Returns doc_id, text (what is left), n_lines and n_removed.
     """
-    texts = _texts(docs)
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("removed", F.array().cast("array<int>")))
-    return (
-        texts.join(repeated_lines(texts, threshold), "row", "left")
-        .select("doc_id", lines.alias("lines"), "removed")
-        .select(
-            F.nullif("doc_id", F.lit(NEVER)).alias("doc_id"),
-            F.when(F.col("removed").isNull(), F.array_join("lines", "\n"))
-            .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
-            .alias("text"),
-            F.size("lines").cast("long").alias("n_lines"),
-            F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-        )
+    return _cut(_texts(docs), threshold).select(
+        F.nullif("doc_id", F.lit(NEVER)).alias("doc_id"),
+        F.col("kept_text").alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """The documents, with all their columns, without lines that repeat an earlier one.
+
+    Documents of which no word is left go; a column ``n_chars`` is set to the new length.
+    """
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"), F.lit(0).alias("")).alias("given")
+    left = _cut(_texts(docs, others), threshold).where(F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return left.select(*(changed.get(name, F.col(f"given.`{name}`")).alias(name) for name in docs.columns))
+
+
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document repeat earlier ones, and a digest of what is left."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select(

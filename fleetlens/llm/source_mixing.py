@@ -138,6 +138,12 @@ def _copies(seed: int) -> Column:
     return (F.col("epochs") + more.cast("int")).cast("int")
 
 
+def _counted(docs: DataFrame, tree: Mapping[str, Column]) -> DataFrame:
+    """(doc_id, levels, tokens) of the documents that have tokens."""
+    rows = place_in_tree(docs.select("*", count_words(text_or_empty()).alias("_tokens")), tree)
+    return stored(rows.select("doc_id", *tree, F.col("_tokens").alias("tokens")).where("tokens > 0"), "tokens")
+
+
 def mix_documents(
     docs: DataFrame,
     tree: Mapping[str, Column],
@@ -159,8 +165,7 @@ def mix_documents(
     Returns doc_id, the levels, tokens, and copies, how often the document is used (1 or more).
     """
     levels = list(tree)
-    rows = place_in_tree(docs.select("*", count_words(text_or_empty()).alias("_tokens")), tree)
-    rows = stored(rows.select("doc_id", *levels, F.col("_tokens").alias("tokens")).where("tokens > 0"), "tokens")
+    rows = _counted(docs, tree)
     plan = plan_mix(rows, levels, weights, share, max_epochs, seed)
     return (
         rows.join(plan, levels).withColumn("copies", _copies(seed)).where("copies > 0")
@@ -168,6 +173,27 @@ def mix_documents(
     )
 
 
+def choose_documents(
+    docs: DataFrame,
+    tree: Mapping[str, Column],
+    weights: Mapping[tuple[str, ...], float],
+    share: float = 0.5,
+    max_epochs: int = 1,
+    seed: int = 1,
+) -> DataFrame:
+    """The chosen documents with all their columns, each as often as the mix uses it.
+
+    Choices follow ``mix_documents``. A document is chosen by its leaf's plan alone, so texts are
+    not exchanged when the plan is small.
+    """
+    levels = [f"_{name}" for name in tree]
+    tree = dict(zip(levels, tree.values(), strict=True))
+    plan = plan_mix(_counted(docs, tree), levels, weights, share, max_epochs, seed)
+    chosen = place_in_tree(docs, tree).where(count_words(text_or_empty()) > 0).join(plan, levels)
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    return chosen.withColumn("_copies", _copies(seed)).where("_copies > 0").withColumn("_copy", copies).select(*docs.columns)
+
+
 def domain_of(source: Column, domains: int = 4) -> Column:
     """A source's domain. The corpus names none, so sources are dealt out by a checksum."""
     return F.concat(F.lit("domain"), (F.crc32(source.cast("binary")) % domains).cast("string"))

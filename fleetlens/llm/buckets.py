@@ -19,13 +19,13 @@ from fleetlens.llm.fingerprints import mix
 #: Bytes of text whose keys go to one bucket, which bounds the memory of the task that gets it.
 BUCKET_BYTES = 16 << 20
 #: Bytes of text whose keys are packed together, which bounds the memory of the task that sends them.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 
 
-def bucket_bits(docs: DataFrame) -> int:
+def bucket_bits(docs: DataFrame, size: int = BUCKET_BYTES) -> int:
     """Leading key bits that number the buckets, so that their number follows the size of the texts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(1, math.ceil(math.log2(max(1, size / BUCKET_BYTES))))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, math.ceil(math.log2(max(1, total / size))))
 
 
 def in_batches(found: Iterator[tuple[int, tuple]]) -> Iterator[list[np.ndarray]]:

@@ -241,7 +241,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns doc_id, kept (the remaining bytes; cuts may fall within a character), n_bytes, n_removed
     and n_spans, the number of separate stretches removed.
     """
-    bits = buckets.bucket_bits(docs)
+    bits = buckets.bucket_bits(docs, buckets.BUCKET_BYTES // 4)
     texts = buckets.versioned_texts(docs)
     anchors = (
         texts.where(F.col("doc_id") != buckets.NO_ID)

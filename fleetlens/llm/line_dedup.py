@@ -127,9 +127,10 @@ def repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     listed = sets.select(F.col("first").alias("at"), "n", F.posexplode("prefix").alias("i", "word"))
     listed = listed.select("word", F.struct("at", "n", "i").alias("x"))
     earliest = listed.groupBy("word").agg(F.min("x").alias("y"))
-    settled = _verified(_candidates(listed, earliest, threshold), texts, threshold)
+    settled = stored(_verified(_candidates(listed, earliest, threshold), texts, threshold), "settled")
     open_lines = listed.withColumn("at", F.col("x.at")).join(settled.withColumnRenamed("x", "at"), "at", "left_anti")
-    rest = _verified(_candidates(open_lines, listed.withColumnRenamed("x", "y"), threshold), texts, threshold)
+    pairs = _candidates(open_lines, listed.withColumnRenamed("x", "y"), threshold)
+    rest = stored(_verified(pairs, texts, threshold), "rest")
     return (
         same.unionByName(settled.withColumnRenamed("x", "at")).unionByName(rest.withColumnRenamed("x", "at"))
         .groupBy("at.doc_id", "at.row")

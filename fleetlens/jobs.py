@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions import live_key
 from fleetlens.operators import analytics, changelog, live, marts, quality, staging, windows
@@ -50,12 +51,13 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trusted_time(events: DataFrame) -> Column:
-    """Newest event time not later than now, as a scalar subquery."""
-    return (
-        events.where(F.col("timestamp") <= F.current_timestamp())
-        .agg(F.max("timestamp"))
-        .scalar()
-    )
+    """Newest event time not later than now, as a literal.
+
+    Time filters built on a literal reach the Parquet scan; finding it reads one column.
+    """
+    newest = F.date_format(F.max("timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    found = events.where(F.col("timestamp") <= F.current_timestamp()).agg(newest).first()[0]
+    return F.lit(found).cast("timestamp")
 
 
 # ---- staging and marts -------------------------------------------------------
@@ -419,8 +421,9 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetlens.schema import RECORD_COLUMNS
+    from fleetlens.schema import RECORD_COLUMNS, RECORD_SCHEMA
     from fleetlens.streaming import cold
+    from fleetlens.streaming.batches import read_or_empty
     from fleetlens.streaming.source import BACKFILL_TRIGGER
 
     ensure_utc(spark)
@@ -433,7 +436,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
         BACKFILL_TRIGGER,
     )
     _await(query)
-    return spark.read.parquet(f"{root}/quarantine").select(*RECORD_COLUMNS, "reason")
+    reasons = StructType([*RECORD_SCHEMA.fields, StructField("reason", StringType())])
+    return read_or_empty(spark, f"{root}/quarantine", reasons).select(*RECORD_COLUMNS, "reason")
 
 
 def _run_hot(spark: SparkSession, data_dir: str, name: str, sinks=None) -> tuple[str, str]:
@@ -483,13 +487,14 @@ def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the hot path into a write log of store hashes (the live_writes layout)."""
-    from fleetlens.schema import LIVE_WRITE_COLUMNS
+    from fleetlens.schema import LIVE_WRITE_COLUMNS, LIVE_WRITE_SCHEMA
     from fleetlens.streaming import hot
+    from fleetlens.streaming.batches import read_or_empty
 
     root = work_dir(spark, "stream_live_to_kv")
     log_path = f"{root}/kv_writes"
     _run_hot(spark, data_dir, "stream_live_to_kv_hot", sinks=[hot.write_log_sink(log_path)])
-    return spark.read.parquet(log_path).select(*LIVE_WRITE_COLUMNS)
+    return read_or_empty(spark, log_path, LIVE_WRITE_SCHEMA).select(*LIVE_WRITE_COLUMNS)
 
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +517,7 @@ def start_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ensure_utc(spark)
     root = work_dir(spark, "pipeline")
+    counter = job.InputRowCounter()
     queries = job.start_pipeline(
         spark,
         _record_stream(data_dir),
@@ -520,7 +526,9 @@ def start_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/checkpoints",
         BACKFILL_TRIGGER,
         BACKFILL_TRIGGER,
+        live_store="live_store_" + root.rsplit("-", 1)[-1],
+        counter=counter,
     )
     job.await_pipeline(queries, until_all=True)
-    rows = [(q.name, job.input_rows(q)) for q in queries]
+    rows = [(q.name, counter.total(q)) for q in queries]
     return spark.createDataFrame(rows, "query_name string, input_rows bigint")

@@ -26,9 +26,12 @@ def table_path(data_dir: str, table: str) -> str:
     return data_dir.rstrip("/") + "/" + TABLE_FILES[table]
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of the event lake with the fixed 16-column schema, unfiltered."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+def read_lake(spark: SparkSession, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of the event lake with the fixed 16-column schema, unfiltered.
+
+    ``partitions`` names partition columns of the folder (such as event_date) to read as well.
+    """
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_SCHEMA.names, *partitions)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions import topic_for
 from fleetlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -18,10 +19,23 @@ from fleetlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
+# A full date and time as text; anything else in the field is no event time.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+_TEXT_TIME_SCHEMA = StructType(
+    [StructField(f.name, StringType() if f.name == "timestamp" else f.dataType) for f in EVENT_SCHEMA.fields]
+)
+
+
 def decode_payload(value: Column | str = "value") -> Column:
-    """UTF-8 JSON bytes -> event struct with the 16 fields (NULL struct if unusable)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), EVENT_SCHEMA)
+    """UTF-8 JSON bytes -> event struct with the 16 fields (NULL struct if unusable).
+
+    Only one JSON object with double-quoted names and texts is accepted, without text after it.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("string")
+    event = F.from_json(v, _TEXT_TIME_SCHEMA, {"allowSingleQuotes": "false"})
+    time = event["timestamp"]
+    timed = event.withField("timestamp", F.when(time.rlike(ISO_TIMESTAMP), time.try_cast("timestamp")))
+    return F.when(v.rlike(r"(?s)^\s*\{.*\}\s*$"), timed)
 
 
 def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

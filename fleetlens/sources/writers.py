@@ -1,10 +1,9 @@
-"""Publishing tables so that readers never see a partial or mixed version.
+"""Publishing tables so that readers never see a partial, mixed or missing version.
 
-A new version is written whole into a fresh folder first. Only then is the
-catalog table repointed at it, which is a metadata change: readers see either
-the old version or the new one. Earlier version folders are left in place for
-the retention policy of the storage; nothing outside the new folder is
-removed.
+A new version is written whole into a fresh folder and registered as a table of its own. The
+published name is a view of the current version, replaced in one catalog operation: readers see
+either the old version or the new one, with its own partitions. Earlier version folders are left
+for the retention policy of the storage; nothing outside the new folder is removed.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _quote(name: str) -> str:
@@ -37,27 +37,38 @@ def replace_table(
     base_dir: str,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Replace catalog table ``name`` whole by ``df``; returns the new folder.
+    """Replace the published table ``name`` whole by ``df``; returns the new folder.
 
-    The table is external (its files belong to the version folder), so
-    repointing it drops no data. Re-running after a failure is safe: an
-    unfinished version folder is never published.
+    Re-running after a failure is safe: an unfinished version folder is never published.
     """
     path = write_parquet_atomically(df, base_dir, name.replace(".", "/"), partition_by)
+    publish_folder(spark, path, df.schema, name, partition_by)
+    return path
+
+
+def publish_folder(
+    spark: SparkSession, path: str, schema: StructType, name: str, partition_by: list[str] | None = None
+) -> None:
+    """Publish a fully written version folder under ``name``."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    version = f"{name}_v_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    if spark.catalog.tableExists(name) and spark.table(name).schema == df.schema:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-    else:
-        # A new table, or a new shape: the table is external, so dropping
-        # its definition keeps every version folder.
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        spark.sql(
-            f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{parts} LOCATION '{path}'"
-        )
+    spark.sql(f"CREATE TABLE {_quote(version)} ({columns}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
-    spark.catalog.refreshTable(name)
-    return path
+        spark.sql(f"MSCK REPAIR TABLE {_quote(version)}")
+    former = _version_behind(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+    if former:
+        # Only the definition of the former version goes; its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(former)}")
+
+
+def _version_behind(spark: SparkSession, name: str) -> str | None:
+    """The version table that the published view shows, if it is published."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+    shown = described.get("View Text", "").rpartition(" FROM ")[2]
+    return shown.replace("`", "") or None

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -22,6 +24,17 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a sink has written; no rows if none of its batches had any."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class SinkOwnedByAnotherCheckpoint(RuntimeError):
     """A file sink folder already holds batches committed under another checkpoint."""
 

@@ -16,29 +16,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlens.functions import count_true, live_key, ratio
 from fleetlens.operators.windows import LIVE_TTL_SECONDS, WINDOW, WINDOW_END_FORMAT, timed_builds
 from fleetlens.sources.records import decode_events
 from fleetlens.sources.writers import replace_table
-from fleetlens.streaming.batches import guard_sink_checkpoint, write_batch_partition
+from fleetlens.streaming.batches import guard_sink_checkpoint, read_or_empty, write_batch_partition
 from fleetlens.streaming.source import HOT_TRIGGER
 
 WATERMARK = "10 minutes"
 STATE_PARTITIONS = 8
 
-CHANGELOG_COLUMNS = [
-    "batch_id",
-    "window_start",
-    "window_end",
-    "platform",
-    "hardware",
-    "build_count",
-    "success_count",
-    "avg_duration_seconds",
-    "success_rate",
-    "latest_build_ts",
-]
+CHANGELOG_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("platform", StringType()),
+        StructField("hardware", StringType()),
+        StructField("build_count", LongType()),
+        StructField("success_count", LongType()),
+        StructField("avg_duration_seconds", DoubleType()),
+        StructField("success_rate", DoubleType()),
+        StructField("latest_build_ts", TimestampType()),
+    ]
+)
+CHANGELOG_COLUMNS = CHANGELOG_SCHEMA.names
 
 
 def live_health_stream(
@@ -119,7 +123,7 @@ def hot_session(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> Spar
 
 def read_changelog(spark: SparkSession, changelog_path: str) -> DataFrame:
     """All rows the hot path emitted, with their batch ids."""
-    return spark.read.parquet(changelog_path).select(*CHANGELOG_COLUMNS)
+    return read_or_empty(spark, changelog_path, CHANGELOG_SCHEMA).select(*CHANGELOG_COLUMNS)
 
 
 def latest_window_totals(changelog: DataFrame) -> DataFrame:
@@ -212,6 +216,12 @@ def write_log_sink(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+def newest_write_per_key(writes: DataFrame) -> DataFrame:
+    """One write per key: that of its newest window."""
+    newest = F.max_by(F.struct(*writes.columns), "window_end").alias("w")
+    return writes.groupBy("redis_key").agg(newest).select("w.*")
+
+
 def redis_hash_sink(
     host: str, port: int = 6379, ttl_seconds: int = LIVE_TTL_SECONDS
 ) -> Callable[[DataFrame, int], None]:
@@ -226,10 +236,13 @@ def redis_hash_sink(
     def write_partition(rows) -> None:
         import redis
 
+        rows = list(rows)  # one small row per device pair
         client = redis.Redis(host=host, port=port, decode_responses=True)
         pipe = client.pipeline(transaction=False)
         for row in rows:
-            current = client.hget(row["redis_key"], "window_end")
+            pipe.hget(row["redis_key"], "window_end")
+        shown = pipe.execute()
+        for row, current in zip(rows, shown, strict=True):
             if current is not None and current > row["window_end"]:
                 continue
             pipe.hset(
@@ -245,7 +258,7 @@ def redis_hash_sink(
         pipe.execute()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kv_write_rows(batch, batch_id).foreachPartition(write_partition)
+        newest_write_per_key(kv_write_rows(batch, batch_id)).foreachPartition(write_partition)
 
     return sink
 
@@ -333,7 +346,9 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def read_live_store(spark: SparkSession, table: str = "live_store") -> DataFrame:
     """The live store in served form: window end as text, NULL mean duration as 0."""
-    return spark.table(table).select(
+    published = spark.catalog.tableExists(table)
+    store = spark.table(table) if published else spark.createDataFrame([], CHANGELOG_SCHEMA)
+    return store.select(
         "platform",
         "hardware",
         F.date_format("window_end", WINDOW_END_FORMAT).alias("window_end"),

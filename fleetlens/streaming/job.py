@@ -2,28 +2,80 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from fleetlens.streaming.cold import stream_to_lake
-from fleetlens.streaming.hot import STATE_PARTITIONS, hot_session, start_live_health
-from fleetlens.streaming.source import COLD_TRIGGER, HOT_TRIGGER
+from fleetlens.streaming.cold import stream_to_lake, stream_to_table
+from fleetlens.streaming.hot import STATE_PARTITIONS, hot_session, live_store_sink, start_live_health
+from fleetlens.streaming.source import COLD_TRIGGER, HOT_TRIGGER, read_event_stream, read_record_files
+
+
+class InputRowCounter(StreamingQueryListener):
+    """Counts the records that queries consume, however many micro-batches they run.
+
+    A query's own progress history keeps its last batches only.
+    """
+
+    def __init__(self) -> None:
+        self._rows: dict[str, dict[int, int]] = defaultdict(dict)
+        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._rows[str(event.progress.runId)][event.progress.batchId] = event.progress.numInputRows
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def total(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Records that an ended query consumed; waits until all its progress has arrived."""
+        if not self._ended[str(query.runId)].wait(timeout):
+            raise TimeoutError(f"the end of query {query.name} was not reported")
+        return sum(self._rows[str(query.runId)].values())
+
+
+def start_from_config(spark: SparkSession, config: dict) -> list[StreamingQuery]:
+    """Start the production pipeline from configuration alone.
+
+    ``source`` holds the arguments of ``read_event_stream`` (a broker) or of ``read_record_files``
+    (a folder of record files, given as ``folder``); everything else is passed to ``start_pipeline``.
+    """
+    rest = dict(config)
+    source = dict(rest.pop("source"))
+    reader = read_record_files if "folder" in source else read_event_stream
+    rest.setdefault("lake_path", None)
+    return start_pipeline(spark, lambda session: reader(session, **source), **rest)
 
 
 def start_pipeline(
     spark: SparkSession,
     source: Callable[[SparkSession], DataFrame],
-    lake_path: str,
+    lake_path: str | None,
     changelog_path: str,
     checkpoint_root: str,
     cold_trigger: dict | None = None,
     hot_trigger: dict | None = None,
     extra_sinks: list | None = None,
     state_partitions: int = STATE_PARTITIONS,
+    lake_table: str | None = None,
+    table_format: str | None = None,
+    live_store: str | None = None,
+    counter: InputRowCounter | None = None,
 ) -> list[StreamingQuery]:
-    """Start 'cold' (records -> lake) and 'hot' (window totals -> changelog).
+    """Start 'cold' (records -> lake) and 'hot' (window totals -> changelog and live store).
+
+    The lake is the folder ``lake_path`` or, if given, the catalog table ``lake_table`` (of
+    ``table_format``, such as 'iceberg'). ``live_store`` names the catalog table that holds each
+    pair's newest window. ``counter`` counts the records that each query consumes.
 
     ``source`` builds the record stream once; both queries run from that one
     definition with separate checkpoints, so they fail and recover
@@ -32,15 +84,22 @@ def start_pipeline(
     session = hot_session(spark, state_partitions)
     records = source(session)
     root = checkpoint_root.rstrip("/")
-    cold = stream_to_lake(
-        records, lake_path, f"{root}/cold", cold_trigger or COLD_TRIGGER, query_name="cold"
-    )
+    if counter:
+        session.streams.addListener(counter)
+    sinks = list(extra_sinks or [])
+    if live_store:
+        sinks.append(live_store_sink(spark, f"{changelog_path.rstrip('/')}_store", live_store))
+    trigger = cold_trigger or COLD_TRIGGER
+    if lake_table:
+        cold = stream_to_table(records, lake_table, f"{root}/cold", trigger, table_format, query_name="cold")
+    else:
+        cold = stream_to_lake(records, lake_path, f"{root}/cold", trigger, query_name="cold")
     hot = start_live_health(
         records,
         changelog_path,
         f"{root}/hot",
         hot_trigger or HOT_TRIGGER,
-        extra_sinks=extra_sinks,
+        extra_sinks=sinks,
         query_name="hot",
     )
     return [cold, hot]
@@ -67,8 +126,3 @@ def await_pipeline(queries: list[StreamingQuery], until_all: bool = False) -> No
                     return
         if pending:
             pending[0].awaitTermination(1)
-
-
-def input_rows(query: StreamingQuery) -> int:
-    """Records a query consumed, summed over its reported micro-batches."""
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)

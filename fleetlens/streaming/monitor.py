@@ -1,22 +1,21 @@
 """Stream monitoring: ingest volume per topic and builds the hot path drops as late.
 
-Both jobs are stateless per micro-batch: each batch writes its own partial
+Ingest counts are stateless per micro-batch: each batch writes its own partial
 counts as that batch's partition (a replayed batch replaces itself), and the
-totals are summed on read. No state grows with the stream and no record is
-ever dropped from the counts.
+totals are summed on read. Late drops are the difference between what the hot
+path received and what it shows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.operators.windows import WINDOW, timed_builds
 from fleetlens.sources.records import decode_events
 from fleetlens.streaming.batches import guard_sink_checkpoint, write_batch_partition
-from fleetlens.streaming.hot import WATERMARK
+from fleetlens.streaming.hot import latest_window_totals
 from fleetlens.streaming.source import HOT_TRIGGER
 
 
@@ -69,99 +68,25 @@ def ingest_rate(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _prior_event_time(spark: SparkSession, path: str, batch_id: int):
-    """Newest build time of all batches before ``batch_id`` (None before any)."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return log.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
+def late_drops(records: DataFrame, changelog: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Builds that the hot path dropped as late, per window and pair (no rows if none).
 
-
-def start_late_drop_audit(
-    records: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    window: str = WINDOW,
-    watermark: str = WATERMARK,
-    query_name: str = "late_drops",
-) -> StreamingQuery:
-    """Count, per window and pair, the builds the hot path's watermark drops.
-
-    Runs beside the hot query on the same source and trigger and applies its
-    rule: in a micro-batch the watermark is the newest build time of earlier
-    batches minus the delay, and a build is dropped when its window ends at
-    or before it. Each batch writes one partition holding its dropped counts
-    and its newest build time; the running newest time is kept in the sink
-    and re-read from that log only after a restart.
+    ``records`` are the broker records that the hot path has consumed and ``changelog`` what it
+    emitted. What it received but does not show in its last totals was dropped; nothing is assumed
+    about when its watermark moved.
     """
-    guard_sink_checkpoint(records.sparkSession, path, checkpoint, marker="")
-    state: dict = {"batch_id": None, "max_event_time": None}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        builds = timed_builds(decode_events(batch)).select(
-            "timestamp", "platform", "hardware", F.window("timestamp", window).alias("w")
-        )
-        if state["batch_id"] == batch_id - 1:
-            prior = state["max_event_time"]
-        else:
-            prior = _prior_event_time(spark, path, batch_id)
-        # The batch's newest build time is both written (for restarts) and
-        # observed during the same write, so each batch runs one job.
-        seen = Observation(f"late_drops_{batch_id}")
-        newest_row = builds.observe(seen, F.max("timestamp").alias("newest")).agg(
-            F.max("timestamp").alias("max_event_time")
-        )
-        rows = newest_row.select(
-            F.lit(None).cast("timestamp").alias("window_start"),
-            F.lit(None).cast("timestamp").alias("window_end"),
-            F.lit(None).cast("string").alias("platform"),
-            F.lit(None).cast("string").alias("hardware"),
-            F.lit(None).cast("bigint").alias("dropped_builds"),
-            "max_event_time",
-        )
-        if prior is not None:
-            cutoff = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {watermark}")
-            dropped = (
-                builds.where(F.col("w.end") <= cutoff)
-                .groupBy("w", "platform", "hardware")
-                .agg(F.count(F.lit(1)).alias("dropped_builds"))
-                .select(
-                    F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"),
-                    "platform",
-                    "hardware",
-                    "dropped_builds",
-                    F.lit(None).cast("timestamp").alias("max_event_time"),
-                )
-            )
-            rows = rows.unionByName(dropped)
-        write_batch_partition(rows.coalesce(1), path, batch_id)
-        newest = seen.get.get("newest")
-        candidates = [t for t in (prior, newest) if t is not None]
-        state.update(batch_id=batch_id, max_event_time=max(candidates) if candidates else None)
-
-    return (
-        records.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or HOT_TRIGGER))
-        .queryName(query_name)
-        .start()
+    received = (
+        timed_builds(decode_events(records))
+        .groupBy(F.window("timestamp", window).alias("w"), "platform", "hardware")
+        .agg(F.count(F.lit(1)).alias("builds"))
+        .select("w.start", "w.end", "platform", "hardware", "builds")
     )
-
-
-def late_drops(spark: SparkSession, path: str) -> DataFrame:
-    """Dropped builds per window and pair over the whole run (empty if none)."""
-    schema = (
-        "window_start timestamp, window_end timestamp, platform string, hardware string, "
-        "dropped_builds bigint"
+    shown = latest_window_totals(changelog).select(
+        F.col("window_start").alias("start"), F.col("window_end").alias("end"), "platform", "hardware", (-F.col("build_count")).alias("builds")
     )
-    try:
-        drops = spark.read.parquet(path).where(F.col("dropped_builds").isNotNull())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return drops.groupBy("window_start", "window_end", "platform", "hardware").agg(
-        F.sum("dropped_builds").cast("bigint").alias("dropped_builds")
+    return (
+        received.unionByName(shown)
+        .groupBy(F.col("start").alias("window_start"), F.col("end").alias("window_end"), "platform", "hardware")
+        .agg(F.sum("builds").cast("bigint").alias("dropped_builds"))
+        .where(F.col("dropped_builds") > 0)
     )

@@ -18,6 +18,7 @@ from fleetlens.sources.lake import read_lake, read_records, table_path
 from fleetlens.sources.records import decode_events, encode_and_route
 from fleetlens.streaming import cold, hot, monitor
 from fleetlens.streaming.batches import write_batch_partition
+from fleetlens.streaming import job
 from fleetlens.streaming.job import await_pipeline
 from fleetlens.streaming.source import read_record_files
 from tests.events import build, events, run_event
@@ -146,8 +147,7 @@ def test_late_data_sequence(spark):
         extra_sinks=[hot.live_store_sink(spark, f"{root}/store", store)],
     )
     cold_q = cold.stream_to_lake(stream(session), f"{root}/lake", f"{root}/cold_cp", {"availableNow": True})
-    audit_q = monitor.start_late_drop_audit(stream(session), f"{root}/audit", f"{root}/audit_cp", {"availableNow": True})
-    await_pipeline([hot_q, cold_q, audit_q], until_all=True)
+    await_pipeline([hot_q, cold_q], until_all=True)
 
     log = hot.read_changelog(spark, f"{root}/changelog")
     emitted = {}
@@ -169,7 +169,7 @@ def test_late_data_sequence(spark):
     assert [(r.window_start.strftime("%H:%M"), r.build_count, r.batch_id) for r in compacted.collect()] == [
         ("10:30", 2, 5)
     ]
-    drops = monitor.late_drops(spark, f"{root}/audit").collect()
+    drops = monitor.late_drops(read_records(spark, folder), log).collect()
     assert [(r.window_start.strftime("%H:%M"), r.dropped_builds) for r in drops] == [("10:00", 1)]
 
 
@@ -302,3 +302,64 @@ def test_changelog_refuses_a_fresh_checkpoint(spark, small_dir):
             f"{root}/cp2",
             {"availableNow": True},
         )
+
+
+def test_builds_are_not_called_late_before_the_watermark_moves(spark):
+    root = work_dir(spark, "on_time")
+    folder = f"{root}/records"
+    os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    times = ["10:00:10", "10:30:00", "10:00:20"]
+    _write_batches(spark, folder, [[build(t, f"2024-01-10 {t}", "macOS", "M1", 1.0, True)] for t in times])
+    session = hot.hot_session(spark)
+    records = read_record_files(session, folder, "*.parquet", max_files_per_trigger=1)
+    query = hot.start_live_health(records, f"{root}/changelog", f"{root}/cp", {"availableNow": True})
+    await_pipeline([query], until_all=True)
+    log = hot.read_changelog(spark, f"{root}/changelog")
+    shown = sum(r.build_count for r in hot.latest_window_totals(log).collect())
+    drops = monitor.late_drops(read_records(spark, folder), log).collect()
+    assert shown + sum(r.dropped_builds for r in drops) == len(times)
+
+
+def test_configured_pipeline_counts_more_batches_than_spark_remembers(spark):
+    root = work_dir(spark, "configured")
+    folder = f"{root}/records"
+    os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    batches = [[build(f"c{i}", f"2024-01-10 10:{i:02d}:00", "macOS", "M1", 1.0, True)] for i in range(6)]
+    _write_batches(spark, folder, batches)
+    limit = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "2")
+    try:
+        counter, name = job.InputRowCounter(), uuid.uuid4().hex[:8]
+        config = {
+            "source": {"folder": folder, "max_files_per_trigger": 1},
+            "lake_table": f"lake_{name}",
+            "live_store": f"store_{name}",
+            "changelog_path": f"{root}/changelog",
+            "checkpoint_root": f"{root}/checkpoints",
+            "cold_trigger": {"availableNow": True},
+            "hot_trigger": {"availableNow": True},
+        }
+        queries = job.start_from_config(spark, config | {"counter": counter})
+        await_pipeline(queries, until_all=True)
+        assert [counter.total(q) for q in queries] == [6, 6]
+        assert spark.table(f"lake_{name}").count() == 6
+        store = [(r.window_end, r.build_count) for r in hot.read_live_store(spark, f"store_{name}").collect()]
+        log = hot.read_changelog(spark, f"{root}/changelog")
+        assert store == [(r.window_end, r.build_count) for r in hot.live_snapshot(log).collect()] == [("2024-01-10 10:06:00", 1)]
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_outputs_without_rows(spark, tmp_path):
+    clean = [[build("q1", "2024-01-10 10:00:00", "macOS", "M1", 1.0, True)]]
+    _write_batches(spark, str(tmp_path), clean)
+    os.rename(next(tmp_path.glob("*.parquet")), tmp_path / "fleet_records.parquet")
+    assert jobs.quarantine_bad_records(spark, str(tmp_path)).collect() == []
+    heartbeat = build("h1", "2024-01-10 10:00:00", "macOS", "M1", 1.0, True) | {"event_type": "heartbeat"}
+    other = tmp_path / "other"
+    other.mkdir()
+    _write_batches(spark, str(other), [[heartbeat]])
+    os.rename(next(other.glob("*.parquet")), other / "fleet_records.parquet")
+    for run in (jobs.stream_live_health, jobs.stream_live_to_kv, jobs.stream_live_snapshot):
+        assert run(spark, str(other)).collect() == []

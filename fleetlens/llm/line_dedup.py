@@ -3,10 +3,12 @@
 A line is its set of words. Lines with the same set are matched by a hash of it. For the rest, words
 are ordered from rare to frequent. Two lines as similar as the threshold share a word among the first
 few of each (prefix filter), are of similar length (length filter), and have enough words from the
-shared one on (positional filter). Pairs that pass are compared word by word, and the later line goes.
+shared one on (positional filter). A bitmap of each set, in which a word flips one bit, bounds how many
+words differ. Pairs that pass are compared word by word, and the later line goes.
 
 Lines are first compared with the earliest line on each list of a rare word only. Those that match,
 which is nearly all of a large group of near copies, are settled; only the others meet whole lists.
+Lists of one or two lines need no second look.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tables import read_documents, stored
 
 #: Words are counted in this many hash classes, which is enough to order them by rarity.
-CLASSES = 1 << 14
+CLASSES = 1 << 15
 #: Stands for a missing doc_id, which comes last.
 NEVER = (1 << 63) - 1
 #: All joins with texts have this key and so share one exchange of them.
@@ -30,7 +32,7 @@ def line_words(line: Column) -> Column:
 
 
 def _class(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 50).cast("int")
+    return F.shiftrightunsigned(hashed, 49).cast("int")
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -38,65 +40,67 @@ def _texts(docs: DataFrame, *more: Column) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc_id"),
-        F.xxhash64("doc_id", text).alias("row"),
+        F.hash("doc_id", text).alias("row"),
         text.alias("text"),
         *more,
     )
 
 
-def rarity_ranks(texts: DataFrame) -> DataFrame:
-    """One row with the rank of each hash class of words, the rarest first, in the leading 16 bits."""
-    counts = (
-        texts.select(F.explode(line_words(F.col("text"))).alias("word"))
-        .groupBy(_class(F.xxhash64("word")).alias("class"))
-        .count()
-    )
-    every = texts.sparkSession.range(CLASSES).select(F.col("id").cast("int").alias("class"))
-    ranked = every.join(counts, "class", "left").select(F.struct(F.coalesce("count", F.lit(0)), "class").alias("at"))
-    ordered = ranked.agg(F.array_sort(F.collect_list("at")).alias("at"))
-    by_class = F.array_sort(F.transform("at", lambda x, rank: F.struct(x["class"].alias("class"), rank.alias("rank"))))
-    return ordered.select(F.transform(by_class, lambda x: F.shiftleft(x["rank"].cast("long"), 48)).alias("ranks"))
+def rarity_ranks(texts: DataFrame) -> Column:
+    """The rank of each hash class of words, the rarest first, as a constant array of CLASSES numbers."""
+    words = texts.select(F.explode(line_words(F.col("text"))).alias("word"))
+    counts = dict(words.groupBy(_class(F.xxhash64("word"))).count().collect())
+    rank = dict(zip(sorted(range(CLASSES), key=lambda x: (counts.get(x, 0), x)), range(CLASSES), strict=True))
+    return F.split(F.lit(" ".join(str(rank[x]) for x in range(CLASSES))), " ").cast("array<long>")
 
 
-def _signed_lines(texts: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
-    """Each line with words: its place, number of distinct words, hash of the set, and prefix.
+def _signed_lines(texts: DataFrame, ranks: Column, threshold: float) -> DataFrame:
+    """Each line with words: its place, number of distinct words, hash of the set, bitmap, and prefix.
 
-    A word's code is its rarity, then its hash, so that codes sort from rare to frequent.
+    A word's code is its rarity, then its hash, so that codes sort from rare to frequent. A line too
+    short to be similar to another set of words has no prefix.
     """
     hashes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
-    codes = F.transform(hashes, lambda x: F.get("ranks", _class(x)).bitwiseOR(x.bitwiseAND(F.lit((1 << 48) - 1))))
+    codes = F.transform(hashes, lambda x: F.shiftleft(F.get(ranks, _class(x)), 48).bitwiseOR(x.bitwiseAND(F.lit((1 << 48) - 1))))
     n = F.size("codes")
     prefix = F.slice("codes", 1, n - F.ceil(n * threshold - 1e-9).cast("int") + 1)
+    prefix = F.when(n >= (n + 1) * threshold - 1e-9, prefix).when(n - 1 >= n * threshold - 1e-9, prefix)
+    bit = F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, cast(code & 63 as int)))")
     return (
         texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("ranks", ranks.scalar())
+        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select(
             F.struct("doc_id", "row", "line_no").alias("at"),
             F.sort_array(F.array_distinct(codes)).alias("codes"),
         )
-        .where(n > 0)
         .select(
             "at",
             n.alias("n"),
             F.xxhash64("codes").alias("words"),
-            F.transform(prefix, lambda x: F.shiftrightunsigned(x, 31).cast("int")).alias("prefix"),
+            bit.alias("bits"),
+            F.transform(prefix, lambda x: F.shiftrightunsigned(x, 32).cast("int")).alias("prefix"),
         )
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a word of their prefixes and pass the length and positional filters.
+def _may_match(threshold: float) -> Column:
+    """Whether lines x and y (at, n, i, bits), which share a word of their prefixes, can be similar, and y is earlier.
 
-    ``left`` has columns word and x (at, n, i), ``right`` word and y. ``i`` is the word's place.
+    ``i`` is the shared word's place. These are the length, positional and bitmap filters.
     """
     x, y = F.col("x"), F.col("y")
     needed = F.ceil((x["n"] + y["n"]) * (threshold / (1 + threshold)) - 1e-9)
-    passes = (
+    return (
         (y["at"] < x["at"])
         & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * threshold - 1e-9)
         & (F.least(x["n"] - x["i"], y["n"] - y["i"]) >= needed)
+        & (F.bit_count(x["bits"].bitwiseXOR(y["bits"])) <= x["n"] + y["n"] - 2 * needed)
     )
-    return left.join(right, "word").where(passes).select(x["at"].alias("x"), y["at"].alias("y")).distinct()
+
+
+def _pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """Places of the lines x and y that met on a list and may be similar."""
+    return met.where(_may_match(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -119,18 +123,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 def repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, row, removed) with the numbers of the lines that repeat an earlier line."""
-    ranks = stored(rarity_ranks(texts), "ranks")
-    lines = stored(_signed_lines(texts, ranks, threshold), "lines")
-    sets = stored(lines.groupBy("words", "n").agg(F.min("at").alias("first"), F.first("prefix").alias("prefix")), "sets")
-    same = lines.join(sets.select("words", "n", "first"), ["words", "n"]).where(F.col("at") > F.col("first")).select("at")
-
-    listed = sets.select(F.col("first").alias("at"), "n", F.posexplode("prefix").alias("i", "word"))
-    listed = listed.select("word", F.struct("at", "n", "i").alias("x"))
-    earliest = listed.groupBy("word").agg(F.min("x").alias("y"))
-    settled = stored(_verified(_candidates(listed, earliest, threshold), texts, threshold), "settled")
-    open_lines = listed.withColumn("at", F.col("x.at")).join(settled.withColumnRenamed("x", "at"), "at", "left_anti")
-    pairs = _candidates(open_lines, listed.withColumnRenamed("x", "y"), threshold)
-    rest = stored(_verified(pairs, texts, threshold), "rest")
+    lines = stored(_signed_lines(texts, rarity_ranks(texts), threshold), "lines")
+    firsts = [F.first(name).alias(name) for name in ("bits", "prefix")]
+    sets = stored(lines.groupBy("words", "n").agg(F.min("at").alias("first"), F.count("*").alias("copies"), *firsts), "sets")
+    copied = sets.where("copies > 1").select("words", "n", "first")
+    same = lines.join(copied, ["words", "n"]).where(F.col("at") > F.col("first")).select("at")
+
+    listed = sets.select(F.col("first").alias("at"), "n", "bits", F.posexplode("prefix").alias("i", "word"))
+    listed = listed.select("word", F.struct("at", "n", "i", "bits").alias("x"))
+    lists = listed.groupBy("word").agg(F.min("x").alias("y"), F.count("*").alias("size")).where("size > 1")
+    listed = stored(listed.join(lists, "word"), "lists")
+    settled = stored(_verified(stored(_pairs(listed, threshold), "first_pairs"), texts, threshold), "settled")
+    long_lists = listed.where("size > 2").select("word", "x")
+    open_lines = long_lists.withColumn("at", F.col("x.at")).join(settled.withColumnRenamed("x", "at"), "at", "left_anti")
+    pairs = stored(_pairs(open_lines.join(long_lists.withColumnRenamed("x", "y"), "word"), threshold), "pairs")
+    rest = _verified(pairs, texts, threshold)
     return (
         same.unionByName(settled.withColumnRenamed("x", "at")).unionByName(rest.withColumnRenamed("x", "at"))
         .groupBy("at.doc_id", "at.row")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions import live_key
-from fleetlens.operators import analytics, changelog, live, marts, quality, staging, windows
+from fleetlens.operators import analytics, changelog, live, marts, quality, regressions, staging, windows
 from fleetlens.plans import refresh
 from fleetlens.session import ensure_utc, work_dir
 from fleetlens.sources import lake as lake_io
@@ -33,6 +33,9 @@ LOOKUP_PLATFORM = "PhoneOS"
 LOOKUP_HARDWARE = "C18"
 # Leaderboard size the dashboard asks for.
 PANEL_LIMIT = 10
+# Moment of the change whose effect is reported, and of the served analytics, UTC.
+CHANGE_AT = "2026-04-01 00:00:00"
+SERVED_AT = "2026-04-26 00:00:00"
 
 
 def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +138,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, lake, work_dir(spark, "marts"), latest_trusted_time(lake))
 
 
+def serve_from_marts(
+    spark: SparkSession, data_dir: str, as_of: str = SERVED_AT, days: int = 30, limit: int = 20
+) -> DataFrame:
+    """Publish both marts, then answer the trend and flaky-test requests from them alone."""
+    refresh.refresh_marts(spark, _lake(spark, data_dir), work_dir(spark, "marts"), as_of)
+    return marts.served_rows(spark.table(refresh.BUILD_MART), spark.table(refresh.TEST_MART), as_of, days, limit)
+
+
 def partition_lake_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.partition_lake_by_date(spark, _lake(spark, data_dir), work_dir(spark, "lake"))
 
@@ -198,6 +209,18 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.failure_streaks(_lake(spark, data_dir))
 
 
+def breaking_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regressions.breaking_commits(_lake(spark, data_dir))
+
+
+def change_impact(spark: SparkSession, data_dir: str, change_at: str = CHANGE_AT, days: int = 7) -> DataFrame:
+    return regressions.change_impact(_lake(spark, data_dir), change_at, days)
+
+
+def flaky_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regressions.flaky_by_outcome(_lake(spark, data_dir))
+
+
 def unhealthy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     return analytics.unhealthy_pairs(lake, latest_trusted_time(lake))

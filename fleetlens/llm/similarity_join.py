@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -84,9 +84,9 @@ def _summaries(n: int):
                 size = len(values)
                 packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * HASHES), size, [None, pa.py_buffer(values)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, size), pa.array(whole.view(np.int64)), pa.array(check.view(np.int64)),
+                    [batch["doc_id"].slice(start, size), batch["version"].slice(start, size), pa.array(whole.view(np.int64)), pa.array(check.view(np.int64)),
                      pa.array(np.diff(begin)), packed.cast(pa.binary())],
-                    ["doc_id", "words", "check", "n_grams", "signature"],
+                    ["doc_id", "version", "words", "check", "n_grams", "signature"],
                 )
 
     return summarise
@@ -172,6 +172,15 @@ def _compare_blocks(threshold: float, tolerance: float):
     return compare
 
 
+#: What tells rows apart: a doc_id may be repeated with another text.
+KEY = ["doc_id", "version"]
+
+
+def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
+    """doc_id, version (a hash of the text) and the given columns."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), *columns)
+
+
 def find_similar(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -187,23 +196,29 @@ def find_similar(
     in parts of about ``part_texts`` texts or ``part_grams`` n-grams, two parts per task.
 
     Null, empty and blank texts are similar to nothing and form a group each; a null doc_id takes no
-    part. Repeated rows count as copies. Returns, for every row with a doc_id, doc_id, class_id (the
-    group's smallest doc_id) and n_links, the number of other rows similar to it.
+    part. Repeated rows count as copies; different texts with one doc_id are judged each by itself.
+    Returns, for every row with a doc_id, doc_id, class_id (the group's smallest doc_id) and n_links,
+    the number of other rows similar to it.
     """
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return _grouped_rows(docs, threshold, n, tolerance, part_texts, part_grams).select("doc_id", "class_id", "n_links")
+
+
+def _grouped_rows(
+    docs: DataFrame, threshold: float, n: int, tolerance: float = 1e-6, part_texts: int = 600, part_grams: int = 300_000
+) -> DataFrame:
+    """``find_similar`` with the columns version and component, the group's number (null without words)."""
+    named = _keyed(docs, F.col("text")).where("doc_id is not null")
     summaries = stored(
-        named.mapInArrow(_summaries(n), "doc_id long, words long, check long, n_grams long, signature binary"),
+        named.mapInArrow(_summaries(n), "doc_id long, version long, words long, check long, n_grams long, signature binary"),
         "summaries",
     )
     full = summaries.where("n_grams > 0")
-    texts = stored(
-        full.groupBy("words", "check", "n_grams").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")),
-        "texts",
-    )
-    signed = full.select(F.col("doc_id").alias("text_id"), "n_grams", "signature").join(
-        texts.select("text_id", "copies"), "text_id"
-    ).dropDuplicates(["text_id"])
-    signed = stored(signed, "signed")
+    same = ["words", "check", "n_grams"]
+    texts = full.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    # One row stands for each text.
+    signed = full.join(texts, [*same, "doc_id"]).dropDuplicates([*same, "doc_id"])
+    signed = stored(signed.select("text_id", *KEY, "copies", "n_grams", "signature"), "signed")
     bands = signed.select("text_id", "signature").mapInArrow(_bands, "text_id long, key long")
     shared = stored(bands.groupBy("key").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first < last"), "bands")
     blocks = connected_components(bands.join(shared, "key").select(F.col("text_id").alias("a"), F.col("first").alias("b")))
@@ -214,7 +229,7 @@ def find_similar(
         F.ceil(F.greatest(F.count("*") / part_texts, F.sum("n_grams") / part_grams)).cast("int").alias("parts")
     )
     placed = members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
-    with_sets = named.withColumnRenamed("doc_id", "text_id").join(placed.drop("n_grams"), "text_id").dropDuplicates(["text_id"])
+    with_sets = named.join(placed.drop("n_grams"), KEY).dropDuplicates(KEY)
     schema = "text_id long, signature binary, copies long, block long, parts int, part int, grams binary"
     with_sets = with_sets.select("text_id", "signature", "copies", "block", "parts", "part", "text").mapInArrow(_gram_sets(n), schema)
     pairs = (
@@ -229,28 +244,40 @@ def find_similar(
         "found",
     )
     groups = connected_components(found.select(F.col("text_id").alias("a"), F.col("to").alias("b")))
+    groups = stored(texts.select("text_id", "doc_id").join(groups.withColumnRenamed("node", "text_id"), "text_id"), "groups")
+    classes = groups.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    classes = stored(groups.drop("doc_id").join(classes, "component"), "classes")
     verdicts = (
-        texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+        texts.join(classes, "text_id", "left")
         .join(found.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
         .select(
-            "words", "check", "n_grams",
-            F.coalesce("component", "text_id").alias("class_id"),
+            *same,
+            F.coalesce("component", "text_id").alias("component"),
+            F.coalesce("class_id", "doc_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     verdicts = stored(verdicts, "verdicts")
-    return summaries.drop("signature").join(verdicts, ["words", "check", "n_grams"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return summaries.drop("signature").join(verdicts, same, "left").select(
+        *KEY, "component", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
-    """The documents, with all their columns, less those similar to one with a smaller doc_id's group.
+    """One document of each group of similar ones, with all its columns.
 
-    Of every group the document with the smallest doc_id stays.
+    Of every group the document with the smallest doc_id stays. If that doc_id is repeated within the
+    group, one of its rows stays. Texts without words are similar to nothing, but of rows that repeat
+    both doc_id and text only one stays. Rows without a doc_id all stay.
     """
-    repeated = stored(find_similar(docs, threshold, n).where("class_id <> doc_id").select("doc_id").distinct(), "repeated")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    rows = _grouped_rows(docs, threshold, n).groupBy(*KEY, "component", "class_id").agg(F.count("*").alias("rows"))
+    namesakes = Window.partitionBy("doc_id", "component", F.when(F.col("component").isNull(), F.col("version"))).orderBy("version")
+    goes = (F.col("doc_id") != F.col("class_id")) | (F.row_number().over(namesakes) > 1)
+    # Most rows stay and are not repeated; only the others are listed.
+    listed = stored(rows.select(*KEY, "rows", goes.alias("goes")).where("goes or rows > 1").drop("rows"), "listed")
+    keyed = _keyed(docs, F.struct("*").alias("doc"))
+    once = keyed.join(listed.where("not goes"), KEY, "left_semi").dropDuplicates(KEY)
+    return keyed.join(listed, KEY, "left_anti").unionByName(once).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

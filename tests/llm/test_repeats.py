@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import exact_dedup, line_dedup, similarity_join, substring_dedup, suffix_dedup
 from fleetlens.llm.suffix_sort import sort_suffixes
@@ -106,6 +107,18 @@ def test_similar_documents_and_their_links(spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == set(group.values())
 
 
+def test_similar_documents_with_a_repeated_doc_id(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, one), (1, one), (1, one + "  "), (2, two), (3, two + " more"), (3, three), (4, three), (5, ""), (5, ""), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.lit("x"))
+    found = sorted(tuple(r) for r in similarity_join.find_similar(docs).collect())
+    assert found == [(1, 1, 2)] * 3 + [(2, 2, 1), (3, 2, 1), (3, 3, 1), (4, 3, 1), (5, 5, 0), (5, 5, 0)]
+    kept = similarity_join.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    left = Counter((r.doc_id, r.text.strip()) for r in kept.collect())
+    assert left == Counter([(1, one), (2, two), (3, three), (5, ""), (None, one)])
+
+
 def test_later_similar_lines_go(spark):
     rows = corpus(seed=5)
     seen: list[set] = []

@@ -41,10 +41,10 @@ def _index_and_probe(block: int, bits: int):
             ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             for start, _, data, offsets in text_slices(batch["text"]):
                 words, _, _, first = word_hashes(data, offsets)
-                keys = mix(Sequence(words).windows(block))
-                text, at = _starts(first, block)
                 # Only the leading 48 bits are used; the others hold the text's place in the run.
-                probes = np.unique((keys[at] & ~np.uint64(0xFFFF)) | text.astype(np.uint64)) & ~np.uint64(0xFFFF)
+                keys = mix(Sequence(words).windows(block)) & ~np.uint64(0xFFFF)
+                text, at = _starts(first, block)
+                probes = np.unique(keys[at] | text.astype(np.uint64)) & ~np.uint64(0xFFFF)
                 yield len(data), (probes, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
                 text, at = _starts(first, block, block)
                 place = (at - first[text]).astype(np.uint32)
@@ -57,7 +57,7 @@ def _index_and_probe(block: int, bits: int):
             kept[2:] = probes[2:] != probes[:-2]
             probes = probes[kept]
             yield from buckets.pack(probes, bits, {"probes": buckets.short(probes, bits)}, INDEX)
-            common = _twice(probes, keys & ~np.uint64(0xFFFF))
+            common = _twice(probes, keys)
             yield from buckets.pack_known(*(x[common] for x in places), bits, INDEX)
             keys, places = keys[~common], [x[~common] for x in places]
             columns = dict(zip(buckets.PLACE, places, strict=True)) | {"index": buckets.short(keys, bits)}

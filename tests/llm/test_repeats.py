@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import exact_dedup, line_dedup, similarity_join, substring_dedup, suffix_dedup
+from fleetlens.llm import buckets, exact_dedup, line_dedup, similarity_join, substring_dedup, suffix_dedup
 from fleetlens.llm.suffix_sort import sort_suffixes
 from tests.llm.rows import SCHEMA, corpus, table, words
 
@@ -65,6 +65,13 @@ def test_repeated_words_go_from_later_documents(spark, window):
         assert found[key].kept_text == " ".join(x for i, x in enumerate(own) if i not in gone[key])
 
 
+def test_repeated_words_are_found_with_very_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "bucket_bits", lambda *_: 18)
+    text = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {1: 0, 2: 300}
+
+
 def test_rows_without_doc_id_or_with_a_repeated_one(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (5, text + " more"), (9, text)], "doc_id long, text string")

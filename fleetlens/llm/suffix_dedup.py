@@ -6,12 +6,16 @@ neighbouring strings mostly share theirs, so a text falls into runs of strings w
 Runs whose anchor occurs in one document only cannot repeat and stay at home. The others are sent
 to their anchor's bucket, where the suffixes of all runs are sorted (see ``suffix_sort``) and
 equal neighbours of a smaller doc_id mark what is removed.
+
+An anchor at the edge of a passage that very many documents share has a different run in each. The
+strings of such runs are dealt out one by one, by their own hash, so that no task gets them all.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,9 @@ from fleetlens.llm.tables import read_documents, stored
 ANCHOR = 20
 #: Strings in a run at most.
 RUN = 31
-ANCHORS = ["key", *buckets.PLACE, *buckets.KNOWN]
+#: From so many runs on, a batch tells how often it has an anchor; fewer count as one.
+MANY = 8
+ANCHORS = ["key", *buckets.PLACE, *buckets.KNOWN, "many", "runs"]
 RUNS = ["key", "string", *buckets.PLACE, *buckets.KNOWN]
 
 
@@ -76,7 +82,10 @@ def _anchors(length: int, bits: int):
             yield from buckets.pack_known(*(x[common] for x in places), bits, ANCHORS)
             # One entry speaks for all of the batch.
             told = np.flatnonzero(common)
-            told = told[np.unique(keys[told], return_index=True)[1]]
+            shared, one, runs = np.unique(keys[told], return_index=True, return_counts=True)
+            told, many = told[one], runs >= MANY
+            columns = {"many": buckets.short(shared[many], bits), "runs": runs[many].astype(np.uint32)}
+            yield from buckets.pack(shared[many], bits, columns, ANCHORS)
             sent = np.sort(np.concatenate([np.flatnonzero(~common), told]))
             columns = dict(zip(buckets.PLACE, (x[sent] for x in places), strict=True))
             yield from buckets.pack(keys[sent], bits, columns | {"key": buckets.short(keys[sent], bits)}, ANCHORS)
@@ -96,22 +105,50 @@ def _in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return several
 
 
-def _common_anchors(bits: int):
-    """Runs whose anchor at least two documents have."""
+def _leading(keys: np.ndarray, bits: int) -> np.ndarray:
+    """An anchor's bucket and short key in one number."""
+    return keys >> np.uint64(32 - bits)
+
+
+def _common_anchors(bits: int, most_runs: int):
+    """Runs whose anchor at least two documents have, and in ``crowded`` the anchors of very many runs."""
 
     def find(table: pa.Table) -> pa.Table:
         places = buckets.unpack_places(table, buckets.PLACE)
-        common = _in_several(buckets.unpack(table, "key", np.uint32), places[0])
+        keys = buckets.unpack(table, "key", np.uint32)
+        common = _in_several(keys, places[0])
         known = buckets.unpack_places(table, buckets.KNOWN)
-        return buckets.send_places(*(np.concatenate([x[common], y]) for x, y in zip(places, known, strict=True)), bits)
+        sent = buckets.send_places(*(np.concatenate([x[common], y]) for x, y in zip(places, known, strict=True)), bits)
+        sent = sent.append_column("crowded", pa.nulls(len(sent), pa.binary()))
+        anchors, number = np.unique(np.concatenate([keys, buckets.unpack(table, "many", np.uint32)]), return_inverse=True)
+        runs = np.concatenate([np.ones(len(keys)), buckets.unpack(table, "runs", np.uint32)])
+        crowded = anchors[np.bincount(number, runs, len(anchors)) > most_runs].astype(np.uint64)
+        if not len(crowded):
+            return sent
+        bucket = table["bucket"][0].as_py()
+        row = {"bucket": bucket, "crowded": (crowded | np.uint64(bucket << 32)).tobytes()}
+        return pa.concat_tables([sent, pa.Table.from_pylist([row], sent.schema)])
 
     return find
 
 
-def _runs_at_anchors(length: int, bits: int):
+def _single_strings(strings: np.ndarray, doc: np.ndarray, version: np.ndarray, spans: np.ndarray, length: int) -> list[np.ndarray]:
+    """Each string of the given runs as a run of its own, with its hash for a key."""
+    data = strings.view(np.uint8).reshape(-1, strings.itemsize)
+    run, offset = np.nonzero(np.arange(RUN) < data[:, -1:])
+    single = np.zeros((len(run), strings.itemsize), np.uint8)
+    single[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length, axis=1)[run, offset]
+    single[:, -1] = 1
+    keys = byte_windows(data.ravel(), length)[run * strings.itemsize + offset]
+    start = (spans[run] >> np.uint64(32)).astype(np.int64) + offset
+    return [single.view(strings.dtype).ravel(), keys, doc[run], version[run], _span(start, 1, length)]
+
+
+def _runs_at_anchors(length: int, bits: int, crowded: Broadcast, portion: int = 4096):
     """The bytes of all runs whose anchor other documents have, by the anchor's bucket.
 
     Of equal runs in a batch only those of the smallest doc_id are sent; the others are settled.
+    Runs of ``crowded`` anchors are taken apart, ``portion`` at a time, and their strings sent likewise.
     """
     size = RUN + length - 1
 
@@ -132,14 +169,27 @@ def _runs_at_anchors(length: int, bits: int):
                 spans = _span(start - offsets[text], count, length)
                 yield len(data), (strings, keys, ids[row + text], versions[row + text], spans)
 
+    def send(strings, keys, *places):
+        columns = dict(zip(buckets.PLACE, places, strict=True)) | {"key": buckets.short(keys, bits), "string": strings}
+        yield from buckets.pack(keys, bits, columns, RUNS)
+
+    def settle(strings, keys, *places):
+        """Send on the settled places; returns what is left."""
+        later, earliest = buckets.later_entries(_numbered(strings), places[0])
+        yield from buckets.pack_known(*(x[later] for x in places), bits, RUNS)
+        earliest.sort()
+        return [x[earliest] for x in (strings, keys, *places)]
+
     def emit(batches):
-        for strings, keys, *places in buckets.in_batches(read(batches)):
-            later, earliest = buckets.later_entries(_numbered(strings), places[0])
-            yield from buckets.pack_known(*(x[later] for x in places), bits, RUNS)
-            earliest.sort()
-            columns = dict(zip(buckets.PLACE, (x[earliest] for x in places), strict=True))
-            columns |= {"key": buckets.short(keys[earliest], bits), "string": strings[earliest]}
-            yield from buckets.pack(keys[earliest], bits, columns, RUNS)
+        for found in buckets.in_batches(read(batches)):
+            found = yield from settle(*found)
+            apart = np.isin(_leading(found[1], bits), crowded.value)
+            yield from send(*(x[~apart] for x in found))
+            apart = np.flatnonzero(apart)
+            for low in range(0, len(apart), portion):
+                strings, _, *places = (x[apart[low : low + portion]] for x in found)
+                single = yield from settle(*_single_strings(strings, *places, length))
+                yield from send(*single)
 
     return emit
 
@@ -229,7 +279,7 @@ def _cut(batches):
         )
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, most_runs: int = 2500) -> DataFrame:
     """Texts without the byte strings that a document with a smaller doc_id already has.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of ``length`` bytes that also stands in a
@@ -238,6 +288,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Null texts are empty. Rows that share a doc_id do not remove each other's bytes; rows without a
     doc_id come out whole. Other columns are ignored; an empty table gives no rows.
+    ``most_runs`` bounds what one anchor brings to a task, not what is found.
     Returns doc_id, kept (the remaining bytes; cuts may fall within a character), n_bytes, n_removed
     and n_spans, the number of separate stretches removed.
     """
@@ -247,11 +298,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.where(F.col("doc_id") != buckets.NO_ID)
         .mapInArrow(_anchors(length, bits), buckets.schema(ANCHORS))
         .groupBy("bucket")
-        .applyInArrow(_common_anchors(bits), buckets.schema(buckets.PLACE))
+        .applyInArrow(_common_anchors(bits, most_runs), buckets.schema([*buckets.PLACE, "crowded"]))
     )
     anchors = stored(anchors, "anchors")
-    runs = texts.join(buckets.gather_places(anchors), ["doc_id", "version"]).mapInArrow(
-        _runs_at_anchors(length, bits), buckets.schema(RUNS)
+    # One anchor in most_runs at most, eight bytes each.
+    crowded = anchors.where("crowded is not null").select("crowded").toArrow()
+    crowded = docs.sparkSession.sparkContext.broadcast(buckets.unpack(crowded, "crowded", np.uint64))
+    places = buckets.gather_places(anchors.where("crowded is null").drop("crowded"))
+    runs = texts.join(places, ["doc_id", "version"]).mapInArrow(
+        _runs_at_anchors(length, bits, crowded), buckets.schema(RUNS)
     )
     spans = runs.groupBy("bucket").applyInArrow(_repeated_spans(length, bits), buckets.schema(buckets.PLACE))
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -39,12 +40,12 @@ def test_suffixes_are_sorted_and_grouped():
     assert all((a == b) == (x == y) for a, b, x, y in zip(texts, texts[1:], group, group[1:], strict=False))
 
 
-@pytest.mark.parametrize("length", [30, 50])
-def test_repeated_bytes_go_from_later_documents(spark, length):
+@pytest.mark.parametrize(("length", "most_runs"), [(30, 2500), (50, 2500), (50, 1)])
+def test_repeated_bytes_go_from_later_documents(spark, length, most_runs):
     rows = corpus()
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     gone = repeated(texts, length)
-    found = {r.doc_id: r for r in suffix_dedup.remove_repeated_bytes(table(spark, rows), length).collect()}
+    found = {r.doc_id: r for r in suffix_dedup.remove_repeated_bytes(table(spark, rows), length, most_runs).collect()}
     assert len(found) == len(rows)
     for key, text in texts.items():
         spans = sum(i - 1 not in gone[key] for i in gone[key])
@@ -53,6 +54,25 @@ def test_repeated_bytes_go_from_later_documents(spark, length):
         assert bytes(found[key].kept) == kept
 
 
+def test_no_task_gets_all_edges_of_a_common_passage(spark, monkeypatch):
+    dice = random.Random(6)
+    passage = "All of these documents hold this passage, and each goes on in its own way: "
+    rows = [(i, passage + "".join(dice.choices("abcdefgh", k=50))) for i in range(3000)]
+    whole = suffix_dedup._repeated_spans
+
+    def watched(length, bits):
+        def find(runs):
+            assert np.unique(buckets.unpack(runs, "key", np.uint32), return_counts=True)[1].max(initial=0) <= 2500
+            return whole(length, bits)(runs)
+
+        return find
+
+    monkeypatch.setattr(suffix_dedup, "_repeated_spans", watched)
+    found = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    gone = repeated({i: text.encode() for i, text in rows}, 50)
+    assert {r.doc_id: r.n_removed for r in found} == {i: len(x) for i, x in gone.items()}
+
+
 @pytest.mark.parametrize("window", [7, 50])
 def test_repeated_words_go_from_later_documents(spark, window):
     rows = corpus(seed=4)

@@ -10,21 +10,24 @@ sends one entry per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import SPACES, read_documents, stored, text_or_empty
 
 
+def _without_spaces() -> Column:
+    return F.regexp_replace(text_or_empty(), f"{SPACES}+", "")
+
+
 def digest_entries(docs: DataFrame) -> DataFrame:
     """One entry per row: doc_id, digest of the text without white space, its length, run number.
 
     ``n_kept`` and ``second`` (length and a second hash of the normalised text) verify that
     entries of equal digest are equal texts.
     """
-    normal = F.regexp_replace(text_or_empty(), f"{SPACES}+", "")
     return (
-        docs.select("doc_id", F.char_length(text_or_empty()).alias("n_chars"), normal.alias("normal"))
+        docs.select("doc_id", F.char_length(text_or_empty()).alias("n_chars"), _without_spaces().alias("normal"))
         .select(
             "doc_id",
             "n_chars",
@@ -89,9 +92,10 @@ def find_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = find_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows that ``find_copies`` marks as kept, with all their columns."""
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")).distinct()
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(_without_spaces(), 256) == kept["kept_sha256"])
+    return docs.join(kept, same, "left_semi")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,12 @@ def test_copies_have_the_longest_text_for_keeper(spark):
     assert exact_dedup.drop_copies(table(spark, rows)).count() == len(groups)
 
 
+def test_kept_rows_without_doc_id_or_with_a_repeated_one(spark):
+    rows = [(None, "only here"), (1, "a b"), (5, "ab"), (5, "other")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {(None, "only here"), (1, "a b"), (5, "other")}
+
+
 def test_similar_documents_and_their_links(spark):
     rows = corpus(seed=8, size=120)
     sets = {}

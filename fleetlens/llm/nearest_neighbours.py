@@ -168,8 +168,9 @@ def find_nearest(
     cell with more than ``cell_rows`` rows is searched in several blocks. Of equal vectors only the
     k + 1 smallest ids are indexed, because the others can never be among the k nearest.
 
-    Vectors that are null, zero, or hold null or non-finite components take no part, nor do those
-    whose length differs from the longest one's. Ties go to the smaller vec_id. An empty table
+    Vectors that are null, zero, or hold null or non-finite components take no part. Vectors with
+    different numbers of components cannot be compared; each number has an index of its own, and a
+    query meets all vectors that have as many as it. Ties go to the smaller vec_id. An empty table
     gives no rows. Returns query_id, rank (from 1), vec_id, score (the cosine in double precision).
     """
     spark = vectors.sparkSession
@@ -178,11 +179,32 @@ def find_nearest(
         usable_vectors(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"),
         "vectors",
     )
-    count, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("embedding") == dimension)
-    asked = usable_vectors(queries).where(F.size("embedding") == dimension)
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for dimension, count in rows.groupBy(F.size("embedding")).count().collect():
+        same_size = F.size("embedding") == dimension
+        nearest = _nearest_of_one_size(
+            rows.where(same_size), usable_vectors(queries).where(same_size), count, dimension,
+            k, directions, confidence, cell_rows, sample_rows, max_depth, leaf_rows,
+        )
+        found = found.unionByName(nearest)
+    return found
+
+
+def _nearest_of_one_size(
+    rows: DataFrame,
+    asked: DataFrame,
+    count: int,
+    dimension: int,
+    k: int,
+    directions: int,
+    confidence: float,
+    cell_rows: int,
+    sample_rows: int,
+    max_depth: int,
+    leaf_rows: int,
+) -> DataFrame:
+    """``find_nearest`` among ``count`` usable vectors that all have ``dimension`` components."""
+    spark = rows.sparkSession
     plane = projection(dimension, directions)
 
     share = min(1.0, sample_rows / count)

@@ -43,16 +43,21 @@ _LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES)
 _HASHES = mix((_LOWER + 1).astype(np.uint64)) | np.uint64(1)
 
 
+def _term_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end bytes of all terms of a run of texts."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _IN_TERM[data]
+    # Texts follow each other without a gap, so a term also ends where its text does.
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    here, before = inside[1:], inside[:-1]
+    return np.flatnonzero(here & (~before | cut)), np.flatnonzero(before & (~here | cut))
+
+
 def term_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Hashes of the terms of runs of texts, and each one's text: (number of the run's first text, hashes, texts)."""
     for start, _, data, offsets in text_slices(texts):
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = _IN_TERM[data]
-        # Texts follow each other without a gap, so a term also ends where its text does.
-        cut = np.zeros(len(data) + 1, bool)
-        cut[offsets] = True
-        begin = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))[: len(data)]
-        end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+        begin, end = _term_bounds(data, offsets)
         hashes = mix(Sequence(_HASHES[data]).stretch(begin, end) ^ (end - begin).astype(np.uint64))
         yield start, hashes, np.searchsorted(offsets, begin, "right") - 1
 
@@ -114,15 +119,27 @@ class LengthIndex:
     documents: int
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the number of terms n of texts that have any."""
+
+    def count(batches):
+        for batch in batches:
+            n = np.zeros(len(batch), np.int64)
+            for start, end, data, offsets in text_slices(batch["text"]):
+                n[start:end] = np.diff(np.searchsorted(_term_bounds(data, offsets)[0], offsets))
+            yield batch.append_column("n", pa.array(n)).filter(pa.array(n > 0))
+
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc_id")
+    return docs.select(doc_id, "text").mapInArrow(count, "doc_id long, text string, n long")
+
+
 def build_index(docs: DataFrame) -> LengthIndex:
     """Index every whole text of ``docs`` (doc_id, text) by length.
 
     Null texts and texts without terms hold nothing to find. Rows without a doc_id are indexed like
     others, and a repeated row is a document of its own. Other columns are ignored.
     """
-    counted = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc_id"), "text", F.regexp_count("text", F.lit(TERM)).cast("long").alias("n")
-    ).where("n > 0")
+    counted = _with_length(docs)
     lengths = stored(counted.groupBy("n").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size")), "lengths")
     documents, terms = lengths.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("rows")), F.lit(1))).first()
     normaliser = F.expr(f"25 + (75 * n * {documents}L) div {terms}L").alias("m")

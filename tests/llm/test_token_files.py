@@ -18,6 +18,7 @@ from tests.llm.rows import corpus, table
 def test_words_encode_like_whole_texts(monkeypatch):
     monkeypatch.setattr(token_files, "PIECE_BYTES", 3000)
     monkeypatch.setattr(token_files, "RUN_BYTES", 64)
+    monkeypatch.setattr(token_files, "MOST_WORDS", 2000)
     dice = random.Random(2)
     signs = " \t\n  　\x85aaé'sтx1२.!😀中\x00\x1c\x7f|<>"
     texts = ["".join(dice.choices(signs, k=dice.randint(0, 40))) for _ in range(4000)]
@@ -51,7 +52,7 @@ def test_files_are_read_back_in_order(spark, tmp_path, monkeypatch):
         parts = sorted(token_files.read_stretch(spark, path, first, size).collect())
         assert [i for part in parts for i in part.tokens] == corpus_ids[first : first + size]
 
-    files = glob.glob(path + "/*.parquet")
+    files = glob.glob(path + "/tokens/*.parquet")
     assert len(files) > 3
     columns = {}
     for file in files:

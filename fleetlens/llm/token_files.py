@@ -4,7 +4,8 @@ Documents lie in order of their doc_id. Ids are stored as lists in dictionary en
 id for a vocabulary of up to 65,536; places and lengths are delta-encoded. Small pages with an index let
 a reader fetch the tokens of a few documents, or lengths and places without any tokens.
 
-Each file numbers its tokens from 0. How many lie in the files before it is added when they are read.
+Each file numbers its tokens from 0. A second, small table holds the number of tokens in each file, from
+which readers get the place of a document in the whole corpus.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from fleetlens.session import work_dir
 SHARD_BYTES = 64 << 20
 #: Bytes of text whose words are encoded together, and of words handed to the tokenizer as one.
 PIECE_BYTES, RUN_BYTES = 4 << 20, 1 << 12
+#: Words whose ids a process remembers.
+MOST_WORDS = 1 << 19
 #: Row groups of 32 MB, and pages small enough to skip most of a group.
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -57,6 +60,7 @@ class WordEncoder:
         self.by_word = (
             isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space and self.tokenizer.normalizer is None
         )
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         #: Bytes that each id stands for; this kind of vocabulary spells every byte as one character.
         self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -84,13 +88,25 @@ class WordEncoder:
         for low, high in itertools.pairwise(pieces.tolist()):
             words = pa.LargeStringArray.from_buffers(high - low, pa.py_buffer(bounds[low : high + 1]), pa.py_buffer(data))
             words = words.dictionary_encode()
-            own, sizes = self._encode_distinct(words.dictionary)
-            lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(own))
-            ids.append(lists.take(words.indices).flatten().to_numpy())
-            counts.append(sizes[words.indices.to_numpy()])
+            found = self._look_up(words.dictionary).take(words.indices)
+            ids.append(found.flatten().to_numpy())
+            counts.append(found.value_lengths().to_numpy())
         ends = np.cumsum(np.concatenate(counts))
         return np.concatenate(ids), np.diff(ends[np.searchsorted(bounds, offsets)])
 
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """The ids of distinct words, of which only those not met lately are encoded."""
+        if len(self.words) > MOST_WORDS:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        if len(new):
+            ids, sizes = self._encode_distinct(new)
+            lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(ids))
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, lists])
+            place = pc.index_in(words, value_set=self.words)
+        return self.ids.take(place)
+
     def _encode_distinct(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after the other, and how many each has."""
         offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
@@ -153,7 +169,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     order = F.xxhash64("text").alias("version")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), order, "text")
     rows = rows.repartitionByRange(math.ceil(size / SHARD_BYTES) or 1, "doc_id", "version").sortWithinPartitions("doc_id", "version")
-    rows.select("doc_id", "text").mapInArrow(encode, ENCODED).write.options(**LAYOUT).parquet(path)
+    rows.select("doc_id", "text").mapInArrow(encode, ENCODED).write.options(**LAYOUT).parquet(f"{path}/tokens")
+    shards = docs.sparkSession.read.schema(ENCODED).parquet(f"{path}/tokens").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    before = (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before")
+    shards.select("shard", before).write.parquet(f"{path}/shards")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -161,11 +180,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Only the columns that are asked for are read, and a filter on doc_id skips pages.
     """
-    rows = spark.read.schema(ENCODED).parquet(path)
-    # One row per file.
-    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    return rows.join(shards.select("shard", before.alias("before")), "shard").select(
+    rows = spark.read.schema(ENCODED).parquet(f"{path}/tokens")
+    shards = spark.read.schema("shard int, before long").parquet(f"{path}/shards")
+    return rows.join(shards, "shard").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "tokens"
     )
 
@@ -206,6 +223,6 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of each document lie in the corpus, with a checksum, as read back from token files."""
-    path = f"{work_dir(spark, 'tokens')}/tokens.parquet"
+    path = work_dir(spark, "tokens")
     write_token_files(read_documents(spark, data_dir), path, read_tokenizer(), end_id=2)
     return token_checksums(read_token_files(spark, path))

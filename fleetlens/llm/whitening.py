@@ -28,6 +28,8 @@ FAN_IN = 8
 #: Least share of the variance at which a direction counts as one in which the vectors differ.
 LEAST_SHARE = 1e-12
 _TINY = 1e-14
+#: Relative change at which roots are taken as found; the last pass over all vectors does the rest.
+_SETTLED = 1e-12
 
 
 def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -58,10 +60,13 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         spread = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
         with np.errstate(divide="ignore", invalid="ignore"):
             guess = root + np.where(a <= 0, (a - spread) / (2 * c), 2 * b / (a + spread))
-        guess = np.where((guess > low) & (guess < high), guess, (low + high) / 2)
-        done = np.abs(guess - root) <= 4e-16 * guess
+        # Above the last root is no pole.
+        total = before[-1] * root[-1]
+        guess[-1] = total * root[-1] / (value[-1] + total)
+        guess = np.where((guess >= low) & (guess <= high) & (guess > 0), guess, (low + high) / 2)
+        settled = (np.abs(guess - root) <= _SETTLED * guess).all()
         root = guess
-        if done.all() or (high - low <= 4e-16 * high).all():
+        if settled:
             break
     return root
 

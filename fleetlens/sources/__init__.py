@@ -9,7 +9,6 @@ from fleetlens.sources.lake import (
 )
 from fleetlens.sources.records import (
     decode_events,
-    decode_payload,
     encode_and_route,
     publish_to_broker,
 )
@@ -19,7 +18,6 @@ from fleetlens.sources.writers import replace_table, write_parquet_atomically
 __all__ = [
     "TABLE_FILES",
     "decode_events",
-    "decode_payload",
     "encode_and_route",
     "publish_to_broker",
     "export_full_refresh",

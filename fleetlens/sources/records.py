@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from fleetlens.functions import topic_for
 from fleetlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -26,16 +26,23 @@ _TEXT_TIME_SCHEMA = StructType(
 )
 
 
-def decode_payload(value: Column | str = "value") -> Column:
-    """UTF-8 JSON bytes -> event struct with the 16 fields (NULL struct if unusable).
+def parse_payloads(records: DataFrame, *keep: Column | str) -> DataFrame:
+    """Parse each record's UTF-8 JSON value once; :func:`event_field` reads the result.
 
-    Only one JSON object with double-quoted names and texts is accepted, without text after it.
+    The value is parsed as the only entry of an array, so text after the object makes it unusable
+    instead of being skipped. ``keep`` names the record columns to carry along.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("string")
-    event = F.from_json(v, _TEXT_TIME_SCHEMA, {"allowSingleQuotes": "false"})
-    time = event["timestamp"]
-    timed = event.withField("timestamp", F.when(time.rlike(ISO_TIMESTAMP), time.try_cast("timestamp")))
-    return F.when(v.rlike(r"(?s)^\s*\{.*\}\s*$"), timed)
+    entry = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    parsed = F.from_json(entry, ArrayType(_TEXT_TIME_SCHEMA), {"allowSingleQuotes": "false"})
+    return records.select(*keep, parsed.alias("_payload"))
+
+
+def event_field(name: str) -> Column:
+    """A field of a parsed payload; NULL unless the payload is exactly one JSON object."""
+    field = F.when(F.size("_payload") == 1, F.col("_payload")[0][name])
+    if name == "timestamp":
+        field = F.when(field.rlike(ISO_TIMESTAMP), field.try_cast("timestamp"))
+    return field.alias(name)
 
 
 def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -45,9 +52,7 @@ def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFram
     offset); they come first. Works on batch and streaming frames alike.
     """
     keep = keep or []
-    return records.select(*keep, decode_payload("value").alias("_event")).select(
-        *keep, *[F.col("_event")[c].alias(c) for c in EVENT_COLUMNS]
-    )
+    return parse_payloads(records, *keep).select(*keep, *[event_field(c) for c in EVENT_COLUMNS])
 
 
 def encode_and_route(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from fleetlens.session import work_dir
-from fleetlens.sources.records import decode_payload
+from fleetlens.sources.records import decode_events
 from fleetlens.sources.warehouse import rename_statement
 from fleetlens.sources.writers import replace_table
 
@@ -32,6 +32,13 @@ def test_payloads_that_are_no_plain_json_object(spark):
     values = [
         ('{"event_id": "a", "timestamp": "2024-01-10T10:00:00+02:00"}', "a", "2024-01-10 08:00:00"),
         ('{"event_id": "a"} and more', None, None),
+        ('{"event_id": "a"} {"event_id": "b"}', None, None),
+        ('{"event_id": "a"}, {"event_id": "b"}', None, None),
+        ('{"event_id": "a"}}', None, None),
+        ('{"event_id": "a"} x}', None, None),
+        ('[{"event_id": "a"}]', None, None),
+        ('{"event_id": "a", "success": "true", "duration_seconds": {"x": 1}}', "a", None),
+        ("", None, None),
         ("{'event_id': 'a'}", None, None),
         ('{"event_id": "a", "timestamp": 1704880800}', "a", None),
         ('{"event_id": "a", "timestamp": "T12:30"}', "a", None),
@@ -39,5 +46,7 @@ def test_payloads_that_are_no_plain_json_object(spark):
         (None, None, None),
     ]
     rows = spark.createDataFrame([(i, v[0]) for i, v in enumerate(values)], "i int, v string")
-    found = rows.select("i", decode_payload(rows.v).alias("e")).selectExpr("i", "e.event_id", "string(e.timestamp) t")
+    decoded = decode_events(rows.withColumnRenamed("v", "value"), keep=["i"])
+    found = decoded.selectExpr("i", "event_id", "string(timestamp) t")
+    assert decoded._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
     assert [(r.event_id, r.t) for r in found.orderBy("i").collect()] == [v[1:] for v in values]

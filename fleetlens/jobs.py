@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions import live_key
 from fleetlens.operators import analytics, changelog, live, marts, quality, regressions, staging, windows
-from fleetlens.plans import refresh
+from fleetlens.plans import publication, refresh
 from fleetlens.session import ensure_utc, work_dir
 from fleetlens.sources import lake as lake_io
 from fleetlens.sources.records import decode_events as decode_records
@@ -138,6 +138,25 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, lake, work_dir(spark, "marts"), latest_trusted_time(lake))
 
 
+def marts_as_one_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both marts twice, take the second publication back, and count what a reader finds after each step."""
+    lake, base_dir, steps = _lake(spark, data_dir), work_dir(spark, "marts"), []
+
+    def found(step: str) -> None:
+        read = publication.read_together(spark, [refresh.BUILD_MART, refresh.TEST_MART], refresh.MARTS)
+        for name, events in ((refresh.BUILD_MART, "build_count"), (refresh.TEST_MART, "total_runs_7d")):
+            counted = read[name].agg(F.count("*").alias("row_count"), F.coalesce(F.sum(events), F.lit(0)).alias("events"))
+            steps.append((step, name, *counted.first()))
+
+    refresh.refresh_marts(spark, lake.where(F.col("timestamp") < F.lit(CHANGE_AT).cast("timestamp")), base_dir, CHANGE_AT)
+    found("first")
+    refresh.refresh_marts(spark, lake, base_dir, SERVED_AT)
+    found("second")
+    publication.undo_publication(spark, refresh.MARTS)
+    found("undone")
+    return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, events bigint")
+
+
 def serve_from_marts(
     spark: SparkSession, data_dir: str, as_of: str = SERVED_AT, days: int = 30, limit: int = 20
 ) -> DataFrame:
@@ -508,6 +527,19 @@ def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.read_live_store(spark, table)
 
 
+def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the alert stream over the records; one row per change of a pair's health band."""
+    from fleetlens.streaming import alerts, hot
+    from fleetlens.streaming.batches import read_or_empty
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "alerts")
+    records = _record_stream(data_dir)(hot.hot_session(spark))
+    _await(alerts.start_health_alerts(records, f"{root}/alerts", f"{root}/bands", f"{root}/checkpoint", BACKFILL_TRIGGER))
+    return read_or_empty(spark, f"{root}/alerts", alerts.ALERT_SCHEMA).select(*alerts.ALERT_SCHEMA.names)
+
+
 def stream_live_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the hot path into a write log of store hashes (the live_writes layout)."""
     from fleetlens.schema import LIVE_WRITE_COLUMNS, LIVE_WRITE_SCHEMA

@@ -8,6 +8,7 @@ for the retention policy of the storage; nothing outside the new folder is remov
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,19 @@ def publish_folder(
     spark: SparkSession, path: str, schema: StructType, name: str, partition_by: list[str] | None = None
 ) -> None:
     """Publish a fully written version folder under ``name``."""
+    version = register_version(spark, path, schema, name, partition_by)
+    former = version_behind(spark, name)
+    make_room_for_view(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+    if former:
+        # Only the definition of the former version goes; its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(former)}")
+
+
+def register_version(
+    spark: SparkSession, path: str, schema: StructType, name: str, partition_by: list[str] | None = None
+) -> str:
+    """Make a version folder of ``name`` a table of its own; returns that table's name."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     version = f"{name}_v_{uuid.uuid4().hex}"
@@ -58,17 +72,23 @@ def publish_folder(
     spark.sql(f"CREATE TABLE {_quote(version)} ({columns}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_quote(version)}")
-    former = _version_behind(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
-    if former:
-        # Only the definition of the former version goes; its files stay.
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(former)}")
+    return version
 
 
-def _version_behind(spark: SparkSession, name: str) -> str | None:
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+
+
+def version_behind(spark: SparkSession, name: str) -> str | None:
     """The version table that the published view shows, if it is published."""
     if not spark.catalog.tableExists(name):
         return None
-    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
-    shown = described.get("View Text", "").rpartition(" FROM ")[2]
-    return shown.replace("`", "") or None
+    shown = _described(spark, name).get("View Text", "").replace("`", "")
+    found = re.search(rf" FROM ({re.escape(name)}_v_[0-9a-f]{{32}})$", shown)
+    return found and found[1]
+
+
+def make_room_for_view(spark: SparkSession, name: str) -> None:
+    """Move a plain table out of the way of a view of the same name; its rows stay under a version name."""
+    if spark.catalog.tableExists(name) and _described(spark, name).get("Type") != "VIEW":
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(f'{name}_v_{uuid.uuid4().hex}')}")

@@ -13,8 +13,15 @@ from fleetlens.llm.tables import read_documents, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without words."""
-    return language_id.keep_identified(docs, language_id.train_language_model(docs))
+    """Drop documents whose language cannot be told.
+
+    Those are null texts, texts without letters, and texts for which no language has a probability of a half.
+    The languages are learned from the labels of the corpus, so one with texts but no label is an error.
+    """
+    model = language_id.train_language_model(docs)
+    if not model.languages and not docs.where("text is not null").isEmpty():
+        raise ValueError("no document has a language label to learn from")
+    return language_id.keep_identified(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A text's features are, for each letter, the letter, the pair with the next character and the
 triple with both neighbours, in lower case and with everything but letters read as a gap. They
-are hashed into a fixed number of bins. Training counts bins per language on a bounded sample;
-the log-probability matrix (bins x languages) is sent to every task, which scores whole batches of
+are hashed into a fixed number of bins. Training counts bins per language on a bounded sample of each;
+the shares are mixed with those of all languages together, so that n-grams that a language has not
+shown count the same for all and a language with little text does not win by them. The log-probability matrix (bins x languages) is sent to every task, which scores whole batches of
 texts in numpy.
 """
 
@@ -22,6 +23,8 @@ from fleetlens.llm.tables import read_documents
 #: What a text without letters is given.
 UNDETERMINED = "und"
 BINS = 1 << 16
+#: Part of each language's shares that comes from all languages together.
+SHARED = 0.2
 
 
 @cache
@@ -66,7 +69,9 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
         names, scores = [], []
-        for start, end in _slices([len(x or "") for x in texts]):
+        # A slice has a number for each letter and language.
+        most = max(1 << 12, (1 << 22) // max(8, len(self.languages)))
+        for start, end in _slices([len(x or "") for x in texts], most):
             grams, counts = text_features(texts[start:end])
             score = np.zeros((len(counts), len(self.languages)))
             full = np.flatnonzero(counts)
@@ -85,18 +90,20 @@ class LanguageModel:
         return names, np.concatenate(scores) if scores else np.zeros(0)
 
 
-def train_language_model(labelled: DataFrame, sample_rows: int = 20000, max_languages: int = 200) -> LanguageModel:
-    """Fit the classifier on about ``sample_rows`` whole texts of ``labelled`` (text, lang).
+def train_language_model(labelled: DataFrame, sample_rows: int = 5000) -> LanguageModel:
+    """Fit the classifier on about ``sample_rows`` whole texts of each language of ``labelled`` (text, lang).
 
-    The sample is a fixed hash sample of the labelled rows with text. Languages beyond the
-    ``max_languages`` commonest are not learned, which bounds the model. Without labelled rows
-    the model knows no language and gives every text ``und``.
+    The sample is a fixed hash sample of the labelled rows with text; a language with fewer rows is
+    learned from all of them. Without labelled rows the model knows no language and gives every text
+    ``und``.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).toPandas()
-    languages = sorted(common["lang"])
-    share = min(1.0, sample_rows / max(1, common["count"].sum()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    common = labelled.groupBy("lang").count().toPandas()
+    common = common.sort_values("lang", ignore_index=True)
+    spark, languages = labelled.sparkSession, list(common["lang"])
+    shares = [(name, math.ceil(min(1.0, sample_rows / n) * (1 << 20))) for name, n in zip(languages, common["count"].tolist(), strict=True)]
+    taken = spark.createDataFrame(shares, "lang string, taken long")
+    sample = labelled.select("text", "lang").join(taken, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("taken"))
 
     def count(batches):
         totals = {}
@@ -116,10 +123,10 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 20000, max_lang
         sample.select("text", "lang").mapInArrow(count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
     ).toPandas()
     place = {name: i for i, name in enumerate(languages)}
-    counted = counted[counted["lang"].isin(place)]
     table = np.zeros((BINS, len(languages)))
     table[counted["bin"].astype(int), counted["lang"].map(place).astype(int)] = counted["n"].astype(float)
-    table = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * BINS))
+    together = table.sum(axis=1, keepdims=True) + 0.1
+    table = np.log((1 - SHARED) * table / np.maximum(table.sum(axis=0), 1) + SHARED * together / together.sum())
     size = common.set_index("lang")["count"].reindex(languages).to_numpy(dtype=float)
     return LanguageModel(languages, np.log(size / max(1.0, size.sum())), table.astype(np.float32))
 

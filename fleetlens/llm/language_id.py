@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read_documents
+from fleetlens.llm.tables import read_documents, stored
 
 #: What a text without letters is given.
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 5000) -> Langua
     common = common.sort_values("lang", ignore_index=True)
     spark, languages = labelled.sparkSession, list(common["lang"])
     shares = [(name, math.ceil(min(1.0, sample_rows / n) * (1 << 20))) for name, n in zip(languages, common["count"].tolist(), strict=True)]
-    taken = spark.createDataFrame(shares, "lang string, taken long")
+    taken = stored(spark.createDataFrame(shares, "lang string, taken long"), "languages")
     sample = labelled.select("text", "lang").join(taken, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("taken"))
 
     def count(batches):

@@ -343,6 +343,10 @@ def misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.misrouted_records(_records(spark, data_dir))
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.schema_drift_report(_records(spark, data_dir))
+
+
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_lateness(_records(spark, data_dir))
 
@@ -431,6 +435,18 @@ def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_io.read_lake(spark, f"{root}/lake")
 
 
+def records_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the records while the marts are refreshed from the lake; returns the build mart at the end."""
+    from fleetlens.streaming import cold
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    root = work_dir(spark, "records_to_marts")
+    query = cold.stream_to_lake(_record_stream(data_dir)(spark), f"{root}/lake", f"{root}/checkpoint", BACKFILL_TRIGGER)
+    refresh.refresh_while_landing(spark, query, f"{root}/lake", f"{root}/marts", latest_trusted_time, every_seconds=1)
+    return spark.table(refresh.BUILD_MART)
+
+
 def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetlens.streaming import cold
     from fleetlens.streaming.source import BACKFILL_TRIGGER

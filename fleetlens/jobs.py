@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions import live_key
-from fleetlens.operators import analytics, changelog, live, marts, quality, regressions, staging, windows
+from fleetlens.operators import analytics, capacity, changelog, live, marts, quality, regressions, staging, windows
 from fleetlens.plans import publication, refresh
 from fleetlens.session import ensure_utc, work_dir
 from fleetlens.sources import lake as lake_io
 from fleetlens.sources.records import decode_events as decode_records
 from fleetlens.sources.records import encode_and_route as encode_events
 from fleetlens.sources.warehouse import export_full_refresh as export_jdbc
-from fleetlens.sources.writers import replace_table, write_parquet_atomically
+from fleetlens.sources.writers import publish_folder, replace_table, write_parquet_atomically
 
 # Device pair looked up by the single-pair live job.
 LOOKUP_PLATFORM = "PhoneOS"
@@ -240,6 +240,10 @@ def flaky_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.flaky_by_outcome(_lake(spark, data_dir))
 
 
+def farm_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.farm_peak_load(_lake(spark, data_dir))
+
+
 def unhealthy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     return analytics.unhealthy_pairs(lake, latest_trusted_time(lake))
@@ -398,11 +402,17 @@ def fleet_summary_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.fleet_summary_timeline(_writes(spark, data_dir))
 
 
+def live_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changelog.live_outages(_writes(spark, data_dir))
+
+
 def live_changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes the compacted write log as table live_writes_compacted."""
-    compacted = changelog.live_changelog_compaction(_writes(spark, data_dir))
-    replace_table(spark, compacted, "live_writes_compacted", work_dir(spark, "live"))
-    return spark.table("live_writes_compacted")
+    """Publishes the write log as table live_write_log, then replaces it in one step by its compacted form."""
+    name = "live_write_log"
+    writes = _writes(spark, data_dir)
+    publish_folder(spark, lake_io.table_path(data_dir, "live_writes"), writes.schema, name)
+    replace_table(spark, changelog.live_changelog_compaction(spark.table(name)), name, work_dir(spark, "live"))
+    return spark.table(name)
 
 
 # ---- streaming (run to completion over the record files) -------------------------
@@ -603,3 +613,32 @@ def start_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     job.await_pipeline(queries, until_all=True)
     rows = [(q.name, counter.total(q)) for q in queries]
     return spark.createDataFrame(rows, "query_name string, input_rows bigint")
+
+
+def stream_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the streaming job from configuration with each kind of lake; records read and rows stored per query."""
+    from fleetlens.streaming import hot, job
+    from fleetlens.streaming.source import BACKFILL_TRIGGER
+
+    ensure_utc(spark)
+    rows = []
+    for kind in job.COLD_SINKS:
+        root = work_dir(spark, f"config_{kind}")
+        run = root.rsplit("-", 1)[-1]
+        config = {
+            "source": {"folder": data_dir, "glob": RECORDS_GLOB},
+            "cold_sink": kind,
+            job.COLD_SINKS[kind]: f"{root}/lake" if kind == "folder" else f"fleet_events_{run}",
+            "changelog_path": f"{root}/changelog",
+            "checkpoint_root": f"{root}/checkpoints",
+            "live_store": f"live_store_{run}",
+            "cold_trigger": BACKFILL_TRIGGER,
+            "hot_trigger": BACKFILL_TRIGGER,
+        }
+        counter = job.InputRowCounter()
+        queries = job.start_from_config(spark, config, counter)
+        job.await_pipeline(queries, until_all=True)
+        landed = lake_io.read_lake(spark, config["lake_path"]) if kind == "folder" else spark.table(config["lake_table"])
+        stored = {"cold": landed.count(), "hot": hot.read_live_store(spark, config["live_store"]).count()}
+        rows += [(kind, query.name, counter.total(query), stored[query.name]) for query in queries]
+    return spark.createDataFrame(rows, "cold_sink string, query_name string, input_rows bigint, stored_rows bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import count_true, exact_percentile, health_band, ratio, utc_date
+from fleetlens.operators.percentiles import with_percentiles
 from fleetlens.operators.staging import AsOf, only_builds, only_tests, trailing_days
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -498,13 +499,15 @@ def test_start_delay(events: DataFrame) -> DataFrame:
     joined = tests.join(builds, tests["build_event_id"] == builds["_bid"], "inner")
     delay = (F.unix_micros("timestamp") - F.unix_micros("_built")) / 1_000_000.0
     timed = joined.select("platform", "hardware", delay.alias("delay"))
-    return timed.groupBy("platform", "hardware").agg(
+    totals = timed.groupBy("platform", "hardware").agg(
         F.count(F.lit(1)).alias("test_runs"),
-        exact_percentile("delay", 0.5).alias("p50_delay_seconds"),
-        exact_percentile("delay", 0.95).alias("p95_delay_seconds"),
         F.max("delay").alias("max_delay_seconds"),
         F.count_if(F.col("delay") < 0).alias("negative_delays"),
     )
+    wanted = {"p50_delay_seconds": 0.5, "p95_delay_seconds": 0.95}
+    return with_percentiles(totals, timed, ["platform", "hardware"], "delay", wanted).select(
+        "platform", "hardware", "test_runs", *wanted, "max_delay_seconds", "negative_delays"
+    )
 
 
 def time_to_green(events: DataFrame) -> DataFrame:
@@ -522,11 +525,11 @@ def time_to_green(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("success") == F.lit(True), F.col("timestamp"))).alias("first_success"),
     )
     seconds = (F.unix_micros("first_success") - F.unix_micros("first_build")) / 1_000_000.0
-    return per_commit.groupBy("platform").agg(
+    totals = per_commit.groupBy("platform").agg(
         F.count(F.lit(1)).alias("commits"),
         F.count_if(F.col("first_success").isNotNull()).alias("green_commits"),
         F.count_if(F.col("first_success") == F.col("first_build")).alias("green_first_time"),
         F.count_if(F.col("first_success").isNull()).alias("never_green"),
-        exact_percentile(seconds, 0.5).alias("p50_seconds_to_green"),
-        exact_percentile(seconds, 0.95).alias("p95_seconds_to_green"),
     )
+    wanted = {"p50_seconds_to_green": 0.5, "p95_seconds_to_green": 0.95}
+    return with_percentiles(totals, per_commit.withColumn("seconds", seconds), ["platform"], "seconds", wanted)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import (
-    exact_percentile,
     live_key_hardware,
     live_key_platform,
     ratio_or_zero,
 )
 from fleetlens.operators.live import surviving_writes
+from fleetlens.operators.percentiles import with_percentiles
 from fleetlens.operators.staging import AsOf
 from fleetlens.operators.windows import LIVE_TTL_SECONDS
 from fleetlens.schema import LIVE_KEY_PREFIX, LIVE_WRITE_COLUMNS
@@ -161,12 +161,43 @@ def live_write_freshness(writes: DataFrame, late_seconds: int = 600) -> DataFram
         F.to_date("written_at").alias("write_date"),
         ((F.unix_micros("written_at") - F.unix_micros(window_end)) / 1_000_000.0).alias("lag"),
     )
-    return lagged.groupBy("write_date").agg(
+    totals = lagged.groupBy("write_date").agg(
         F.count(F.lit(1)).alias("writes"),
         F.count_if(F.col("lag").isNull()).alias("unparsed_windows"),
         F.count_if(F.col("lag") < 0).alias("open_window_writes"),
         F.count_if(F.col("lag") > late_seconds).alias("late_writes"),
-        exact_percentile("lag", 0.5).alias("p50_lag_seconds"),
-        exact_percentile("lag", 0.95).alias("p95_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"),
     )
+    wanted = {"p50_lag_seconds": 0.5, "p95_lag_seconds": 0.95}
+    counts = ["writes", "unparsed_windows", "open_window_writes", "late_writes"]
+    return with_percentiles(totals, lagged, ["write_date"], "lag", wanted).select(
+        "write_date", *counts, *wanted, "max_lag_seconds"
+    )
+
+
+def live_outages(writes: DataFrame, ttl_seconds: int = LIVE_TTL_SECONDS) -> DataFrame:
+    """Stretches in which a device pair seen before was gone from the live view.
+
+    A write keeps its key live for ``ttl_seconds``. Writes in one slot of that length leave no gap between them,
+    so a slot's first and last write are enough, and no key's whole history is sorted in one task. An outage
+    still going on at the newest write of the log has no end.
+    """
+    slot = F.floor(F.unix_micros("written_at") / (ttl_seconds * 1_000_000))
+    slots = writes.where(F.col("redis_key").startswith(LIVE_KEY_PREFIX)).groupBy("redis_key", slot.alias("slot"))
+    slots = slots.agg(F.min("written_at").alias("first"), F.max("written_at").alias("last"))
+    gone_at = F.col("last") + F.make_interval(secs=F.lit(ttl_seconds))
+    back_at = F.lead("first").over(Window.partitionBy("redis_key").orderBy("slot"))
+    gaps = slots.select("redis_key", gone_at.alias("gone_at"), back_at.alias("back_at"))
+    newest = writes.agg(F.max("written_at").alias("newest"))
+    over = F.col("back_at") > F.col("gone_at")
+    return (
+        gaps.join(F.broadcast(newest))  # one row
+        .where(over | (F.col("back_at").isNull() & (F.col("gone_at") <= F.col("newest"))))
+        .select(
+            live_key_platform("redis_key").alias("platform"),
+            live_key_hardware("redis_key").alias("hardware"),
+            "gone_at",
+            "back_at",
+            ((F.unix_micros("back_at") - F.unix_micros("gone_at")) / 1_000_000.0).alias("outage_seconds"),
+        )
+    )

@@ -174,6 +174,12 @@ def live_snapshot(
     )
 
 
+def live_rows(changelog: DataFrame, as_of=None, ttl_seconds: int = LIVE_TTL_SECONDS) -> DataFrame:
+    """The changelog's rows that the live view still shows: each live pair's newest window, last totals."""
+    totals = latest_window_totals(changelog)
+    return _newest_per_pair(totals, _reference_time(changelog, as_of), ttl_seconds).select(*CHANGELOG_COLUMNS)
+
+
 def compact_changelog(
     spark: SparkSession,
     changelog: DataFrame,
@@ -187,10 +193,7 @@ def compact_changelog(
     Per pair only the newest window's last emitted row survives, and pairs
     past expiry are dropped; the result replaces ``table`` whole.
     """
-    kept = _newest_per_pair(
-        latest_window_totals(changelog), _reference_time(changelog, as_of), ttl_seconds
-    ).select(*CHANGELOG_COLUMNS)
-    replace_table(spark, kept, table, base_dir)
+    replace_table(spark, live_rows(changelog, as_of, ttl_seconds), table, base_dir)
     return spark.table(table)
 
 
@@ -331,13 +334,13 @@ def live_store_sink(
         merged = merge_into_store(current, incoming, ttl_seconds).coalesce(1)
         written.append(replace_table(session, merged, table, base_dir))
         while len(written) > 3:
-            _remove_own_folder(session, written.pop(0))
+            remove_own_folder(session, written.pop(0))
 
     return sink
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a version folder this sink wrote earlier in the same run."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling sink wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fleetlens.streaming.cold import stream_to_lake, stream_to_table
 from fleetlens.streaming.hot import STATE_PARTITIONS, hot_session, live_store_sink, start_live_health
-from fleetlens.streaming.source import COLD_TRIGGER, HOT_TRIGGER, read_event_stream, read_record_files
+from fleetlens.streaming.live_log import compacting_sink
+from fleetlens.streaming.source import COLD_TRIGGER, HOT_TRIGGER, TOPIC_PATTERN, read_event_stream, read_record_files
 
 
 class InputRowCounter(StreamingQueryListener):
@@ -43,17 +44,32 @@ class InputRowCounter(StreamingQueryListener):
         return sum(self._rows[str(query.runId)].values())
 
 
-def start_from_config(spark: SparkSession, config: dict) -> list[StreamingQuery]:
+#: Where the cold query can put the events, and the setting that names the place.
+COLD_SINKS = {"folder": "lake_path", "table": "lake_table"}
+
+
+def start_from_config(spark: SparkSession, config: dict, counter: InputRowCounter | None = None) -> list[StreamingQuery]:
     """Start the production pipeline from configuration alone.
 
     ``source`` holds the arguments of ``read_event_stream`` (a broker) or of ``read_record_files``
-    (a folder of record files, given as ``folder``); everything else is passed to ``start_pipeline``.
+    (a folder of record files, given as ``folder``). ``cold_sink`` is 'folder', the default if there is a
+    ``lake_path``, or 'table'. Everything else is passed to ``start_pipeline``. A configuration with an unknown
+    kind of sink, or without its place, is refused before anything is read.
     """
     rest = dict(config)
     source = dict(rest.pop("source"))
-    reader = read_record_files if "folder" in source else read_event_stream
-    rest.setdefault("lake_path", None)
-    return start_pipeline(spark, lambda session: reader(session, **source), **rest)
+    kind = rest.pop("cold_sink", "table" if "lake_table" in rest and "lake_path" not in rest else "folder")
+    if kind not in COLD_SINKS:
+        raise ValueError(f"unknown cold_sink {kind!r}; known are {', '.join(COLD_SINKS)}")
+    places = {name: rest.pop(name, None) for name in COLD_SINKS.values()}
+    if not places[COLD_SINKS[kind]]:
+        raise ValueError(f"a cold sink of kind {kind!r} needs {COLD_SINKS[kind]}")
+    chosen = {"lake_path": None, COLD_SINKS[kind]: places[COLD_SINKS[kind]]}
+    if "folder" in source:
+        reader, source = read_record_files, {"pattern": TOPIC_PATTERN, **source}
+    else:
+        reader = read_event_stream
+    return start_pipeline(spark, lambda session: reader(session, **source), **chosen, **rest, counter=counter)
 
 
 def start_pipeline(
@@ -70,12 +86,14 @@ def start_pipeline(
     table_format: str | None = None,
     live_store: str | None = None,
     counter: InputRowCounter | None = None,
+    compact_every: int | None = None,
 ) -> list[StreamingQuery]:
     """Start 'cold' (records -> lake) and 'hot' (window totals -> changelog and live store).
 
     The lake is the folder ``lake_path`` or, if given, the catalog table ``lake_table`` (of
     ``table_format``, such as 'iceberg'). ``live_store`` names the catalog table that holds each
-    pair's newest window. ``counter`` counts the records that each query consumes.
+    pair's newest window. ``counter`` counts the records that each query consumes. With ``compact_every``, the
+    changelog is folded into a base beside it after so many batches; read it with ``live_log.read_live_log``.
 
     ``source`` builds the record stream once; both queries run from that one
     definition with separate checkpoints, so they fail and recover
@@ -89,6 +107,8 @@ def start_pipeline(
     sinks = list(extra_sinks or [])
     if live_store:
         sinks.append(live_store_sink(spark, f"{changelog_path.rstrip('/')}_store", live_store))
+    if compact_every:
+        sinks.append(compacting_sink(changelog_path, f"{changelog_path.rstrip('/')}_base", compact_every))
     trigger = cold_trigger or COLD_TRIGGER
     if lake_table:
         cold = stream_to_table(records, lake_table, f"{root}/cold", trigger, table_format, query_name="cold")

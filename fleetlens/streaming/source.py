@@ -8,6 +8,7 @@ stream from Parquet files of records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -51,11 +52,13 @@ def read_record_files(
     folder: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """A file stream of broker records: every matching Parquet file in ``folder``.
 
     The stream watches a folder (a single-file path cannot be streamed);
-    ``glob`` selects the record files inside it.
+    ``glob`` selects the record files inside it. With ``pattern``, only records whose
+    whole topic name matches that regular expression are read, as from a broker.
     """
     reader = (
         spark.readStream.schema(RECORD_SCHEMA)
@@ -64,4 +67,5 @@ def read_record_files(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(*RECORD_COLUMNS)
+    records = reader.load(folder).select(*RECORD_COLUMNS)
+    return records.where(F.col("topic").rlike(f"^(?:{pattern})$")) if pattern else records

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read_documents, stored
+from fleetlens.llm.tables import SPACES, read_documents, stored
 
 #: Words are counted in this many hash classes, which is enough to order them by rarity.
 CLASSES = 1 << 15
@@ -28,7 +28,7 @@ KEY = ["doc_id", "row"]
 
 def line_words(line: Column) -> Column:
     """The words of a line, in order."""
-    return F.array_remove(F.split(F.regexp_replace(line, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(line, SPACES), "")
 
 
 def _class(hashed: Column) -> Column:
@@ -104,7 +104,12 @@ def _pairs(met: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The later lines (column x) of those pairs whose words are similar enough."""
+    """The later lines (column x) of those pairs whose words are similar enough.
+
+    Only texts named in a pair are exchanged.
+    """
+    named = pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.doc_id", "at.row").distinct()
+    texts = texts.join(stored(named, "named"), KEY, "left_semi")
     asked = pairs.select("y").distinct().groupBy("y.doc_id", "y.row").agg(F.collect_list("y").alias("ys"))
     lines = texts.join(asked, KEY).select(F.split("text", "\n").alias("lines"), F.explode("ys").alias("y"))
     lines = lines.select("y", F.get("lines", F.col("y.line_no")).alias("earlier")).dropDuplicates(["y"])

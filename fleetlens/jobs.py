@@ -636,7 +636,7 @@ def stream_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
             "hot_trigger": BACKFILL_TRIGGER,
         }
         counter = job.InputRowCounter()
-        queries = job.start_from_config(spark, config, counter)
+        queries = job.start_from_config(spark, {**config, "counter": counter})
         job.await_pipeline(queries, until_all=True)
         landed = lake_io.read_lake(spark, config["lake_path"]) if kind == "folder" else spark.table(config["lake_table"])
         stored = {"cold": landed.count(), "hot": hot.read_live_store(spark, config["live_store"]).count()}

@@ -48,7 +48,7 @@ class InputRowCounter(StreamingQueryListener):
 COLD_SINKS = {"folder": "lake_path", "table": "lake_table"}
 
 
-def start_from_config(spark: SparkSession, config: dict, counter: InputRowCounter | None = None) -> list[StreamingQuery]:
+def start_from_config(spark: SparkSession, config: dict) -> list[StreamingQuery]:
     """Start the production pipeline from configuration alone.
 
     ``source`` holds the arguments of ``read_event_stream`` (a broker) or of ``read_record_files``
@@ -69,7 +69,7 @@ def start_from_config(spark: SparkSession, config: dict, counter: InputRowCounte
         reader, source = read_record_files, {"pattern": TOPIC_PATTERN, **source}
     else:
         reader = read_event_stream
-    return start_pipeline(spark, lambda session: reader(session, **source), **chosen, **rest, counter=counter)
+    return start_pipeline(spark, lambda session: reader(session, **source), **chosen, **rest)
 
 
 def start_pipeline(

@@ -49,6 +49,14 @@ def test_table_sink_gives_the_same_rows(spark, small_dir):
     assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
 
 
+def test_a_record_table_in_a_folder_is_streamed_like_a_single_file(spark, small_dir, tmp_path):
+    _records(spark, small_dir).repartition(3).write.parquet(table_path(str(tmp_path), "fleet_records"))
+    for query in (jobs.stream_ingest_rate, jobs.stream_to_lake, jobs.stream_from_config):
+        one, folder = query(spark, small_dir), query(spark, str(tmp_path))
+        assert one.count() > 0
+        assert folder.exceptAll(one).count() == 0 and one.exceptAll(folder).count() == 0
+
+
 def test_hot_path_in_one_batch_equals_batch_windows(spark, stream_dir):
     streamed = jobs.stream_live_health(spark, stream_dir)
     batch = windows.windowed_build_health(decode_events(_records(spark, stream_dir)))

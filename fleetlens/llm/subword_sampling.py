@@ -431,10 +431,10 @@ def _encode(vocabulary: Vocabulary, ids: list, texts: list[str], k: int) -> pa.R
     )
 
 
-def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Replace the column ``pieces`` by ``text``, the text that the pieces spell."""
+def decode_pieces(encoded: DataFrame, model: bytes, keep: bool = False) -> DataFrame:
+    """Replace the column ``pieces`` by ``text``, the text that the pieces spell; ``keep`` leaves the pieces beside it."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    others = [x for x in encoded.columns if x != "pieces"]
+    others = [x for x in encoded.columns if keep or x != "pieces"]
 
     def decode(batches):
         vocabulary = load_vocabulary(shared.value)
@@ -442,7 +442,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
             texts = vocabulary.spell(rows["pieces"])
             yield pa.RecordBatch.from_arrays([*(rows[x] for x in others), pa.array(texts, pa.string())], [*others, "text"])
 
-    return encoded.select(*others, "pieces").mapInArrow(
+    return encoded.select(*others, *([] if keep else ["pieces"])).mapInArrow(
         decode, ", ".join([*(f"`{x}` {kind}" for x, kind in encoded.select(*others).dtypes), "text string"])
     )
 
@@ -453,8 +453,8 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled encodings of every document, with a digest of the text they decode to."""
+    """Two sampled encodings of every document: their pieces, and a digest of the text they decode to."""
     model = read_vocabulary()
     encoded = sample_encodings(read_documents(spark, data_dir), model, k=2)
     digested = encoded.withColumns({"n_pieces": F.size("pieces"), "pieces_hash": F.xxhash64("pieces")})
-    return decode_pieces(digested, model).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return decode_pieces(digested, model, keep=True).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

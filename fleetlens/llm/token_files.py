@@ -34,6 +34,8 @@ from fleetlens.session import work_dir
 SHARD_BYTES = 64 << 20
 #: Bytes of text whose words are encoded together, and of words handed to the tokenizer as one.
 PIECE_BYTES, RUN_BYTES = 4 << 20, 1 << 12
+#: Such runs encoded at once; the tokenizer's own results take far more memory than the ids.
+MOST_RUNS = 64
 #: Words whose ids a process remembers.
 MOST_WORDS = 1 << 19
 #: Row groups of 32 MB, and pages small enough to skip most of a group.
@@ -117,8 +119,10 @@ class WordEncoder:
         alone[-1] = True
         bounds = offsets[alone]
         runs = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).to_pylist()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-        ids = np.fromiter(itertools.chain.from_iterable(found), np.int32, sum(map(len, found)))
+        found = [np.zeros(0, np.int32)]
+        for low in range(0, len(runs), MOST_RUNS):
+            found += [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(runs[low : low + MOST_RUNS], add_special_tokens=False)]
+        ids = np.concatenate(found)
         return ids, np.diff(np.searchsorted(np.cumsum(self.size[ids]), offsets, "right"))
 
 
@@ -127,7 +131,7 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
     Such characters are the visible ones of ASCII and those of two bytes from U+00C0 on.
     """
-    before = np.concatenate([[0x20, 0x20], data])[: len(data) + 1].astype(np.uint8)
+    before = np.concatenate([np.full(2, 0x20, np.uint8), data])[: len(data) + 1]
     last, first = before[1:], before[:-1]
     visible = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (first >= 0xC3) & (first <= 0xDF))
     return (data == 0x20) & visible

@@ -78,7 +78,12 @@ def _binary(values: np.ndarray, begin: np.ndarray) -> pa.Array:
 
 def unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
     """All entries of a packed column of a group of rows."""
-    return np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), kind)
+    values = table[name].drop_null().combine_chunks()
+    if not len(values):
+        return np.zeros(0, kind)
+    # Values lie one after the other, so their bytes need no copy.
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer((values.buffers()[2] or b"")[offsets[0] : offsets[-1]], kind) if offsets[-1] > offsets[0] else np.zeros(0, kind)
 
 
 #: Columns of a place in a text: doc_id, version of the text, and the place.

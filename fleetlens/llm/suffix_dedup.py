@@ -218,7 +218,7 @@ def _repeated_strings(strings: np.ndarray, owner: np.ndarray, length: int) -> np
     return marked
 
 
-def _repeated_spans(length: int, bits: int, portion: int = 20000):
+def _repeated_spans(length: int, bits: int, portion: int = 5000):
     """Spans of a bucket's runs that also stand in a document with a smaller doc_id.
 
     Anchors are worked on about ``portion`` runs at a time, which bounds the sort's memory.

@@ -18,6 +18,7 @@ import heapq
 import math
 import os
 import sys
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -379,6 +380,22 @@ def piece_ids(batch: Batch, path: np.ndarray) -> np.ndarray:
     return np.array(ids, np.int32)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows whose ``sizes`` add up to ``most`` or less, or single larger rows.
+
+    They are copies, because any part of a batch keeps all of its memory.
+    """
+    for rows in batches:
+        size = np.cumsum(pc.fill_null(sizes(rows), 0).to_numpy())
+        start = 0
+        while start < len(size):
+            before = size[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(size, before + most, "right")))
+            yield rows.take(pa.array(np.arange(start, end)))
+            start = end
+        del rows
+
+
 SAMPLES = "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double"
 
 
@@ -397,15 +414,8 @@ def sample_encodings(docs: DataFrame, model: bytes, k: int = 2, most: int = 1 <<
 
     def encode(batches):
         vocabulary = load_vocabulary(shared.value)
-        for rows in batches:
-            size = np.cumsum(pc.fill_null(pc.utf8_length(rows["text"]), 0).to_numpy())
-            start = 0
-            while start < len(size):
-                before = size[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(size, before + most, "right")))
-                part = rows.slice(start, end - start)
-                yield _encode(vocabulary, part["doc_id"].to_pylist(), [x or "" for x in part["text"].to_pylist()], k)
-                start = end
+        for part in _parts(batches, lambda rows: pc.utf8_length(rows["text"]), most):
+            yield _encode(vocabulary, part["doc_id"].to_pylist(), [x or "" for x in part["text"].to_pylist()], k)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, SAMPLES)
 
@@ -431,16 +441,19 @@ def _encode(vocabulary: Vocabulary, ids: list, texts: list[str], k: int) -> pa.R
     )
 
 
-def decode_pieces(encoded: DataFrame, model: bytes, keep: bool = False) -> DataFrame:
-    """Replace the column ``pieces`` by ``text``, the text that the pieces spell; ``keep`` leaves the pieces beside it."""
+def decode_pieces(encoded: DataFrame, model: bytes, keep: bool = False, most: int = 1 << 17) -> DataFrame:
+    """Replace the column ``pieces`` by ``text``, the text that the pieces spell; ``keep`` leaves the pieces beside it.
+
+    ``most`` is the number of pieces worked on at once; spelling takes many times the memory of their ids.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     others = [x for x in encoded.columns if keep or x != "pieces"]
 
     def decode(batches):
         vocabulary = load_vocabulary(shared.value)
-        for rows in batches:
-            texts = vocabulary.spell(rows["pieces"])
-            yield pa.RecordBatch.from_arrays([*(rows[x] for x in others), pa.array(texts, pa.string())], [*others, "text"])
+        for part in _parts(batches, lambda rows: pc.list_value_length(rows["pieces"]), most):
+            texts = vocabulary.spell(part["pieces"])
+            yield pa.RecordBatch.from_arrays([*(part[x] for x in others), pa.array(texts, pa.string())], [*others, "text"])
 
     return encoded.select(*others, *([] if keep else ["pieces"])).mapInArrow(
         decode, ", ".join([*(f"`{x}` {kind}" for x, kind in encoded.select(*others).dtypes), "text string"])

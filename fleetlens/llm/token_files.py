@@ -166,8 +166,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
                 place += int(sizes.sum())
                 tokens = np.insert(ids, ends, end_id)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(tokens, pa.int32()))
-                columns = [pa.array(np.full(end - start, shard), pa.int32()), batch["doc_id"][start:end], pa.array(first), pa.array(sizes), lists]
+                # A slice would keep the memory of the whole batch.
+                doc_id = batch["doc_id"].take(pa.array(np.arange(start, end)))
+                columns = [pa.array(np.full(end - start, shard), pa.int32()), doc_id, pa.array(first), pa.array(sizes), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "start", "n_tokens", "tokens"])
+            del batch
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = F.xxhash64("text").alias("version")
@@ -200,20 +203,25 @@ def read_stretch(spark: SparkSession, path: str, first: int, size: int) -> DataF
     return rows.select((F.col("start") + skipped).alias("start"), inside.alias("tokens"))
 
 
+def _with_checksums(batches: Iterator[pa.RecordBatch], others: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns ``others`` of each batch and the checksums of its tokens; no batch is kept longer than needed."""
+    for batch in batches:
+        tokens = batch["tokens"]
+        # Ids are read in place; a copy would double the memory of a batch.
+        ids = tokens.flatten().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))])
+        sums = [zlib.crc32(np.ascontiguousarray(ids[a:b], "<u4")) for a, b in itertools.pairwise(ends.tolist())]
+        # The small columns are copied, so that they do not keep the memory of the whole batch.
+        kept = [batch[x].take(pa.array(np.arange(len(sums)))) for x in others]
+        del batch, tokens, ids
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(sums, pa.int64())], [*others, "ids_crc32"])
+
+
 def token_checksums(rows: DataFrame) -> DataFrame:
     """Replace the column ``tokens`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers."""
     others = [x for x in rows.columns if x != "tokens"]
-
-    def check(batches):
-        for batch in batches:
-            tokens = batch["tokens"]
-            data = memoryview(np.ascontiguousarray(tokens.flatten().to_numpy(zero_copy_only=False), "<u4")).cast("B")
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))]) * 4
-            sums = [zlib.crc32(data[a:b]) for a, b in itertools.pairwise(ends.tolist())]
-            yield pa.RecordBatch.from_arrays([*(batch[x] for x in others), pa.array(sums, pa.int64())], [*others, "ids_crc32"])
-
     schema = ", ".join([*(f"`{name}` {kind}" for name, kind in rows.select(*others).dtypes), "ids_crc32 long"])
-    return rows.select(*others, "tokens").mapInArrow(check, schema)
+    return rows.select(*others, "tokens").mapInArrow(lambda batches: _with_checksums(batches, others), schema)
 
 
 def tokenizer_path() -> str:

@@ -66,6 +66,23 @@ def test_files_are_read_back_in_order(spark, tmp_path, monkeypatch):
     assert "tokens:array" not in plan and "EqualTo(doc_id,3)" in plan
 
 
+def test_checksums_let_go_of_each_batch():
+    held, size = [], 1 << 18
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for doc_id in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            tokens = pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), pa.array([doc_id] * size, pa.int32()))
+            rows = [pa.RecordBatch.from_arrays([pa.array([doc_id]), tokens], ["doc_id", "tokens"])]
+            del tokens
+            yield rows.pop()
+
+    found = pa.Table.from_batches(token_files._with_checksums(batches(), ["doc_id"])).to_pylist()
+    assert found == [{"doc_id": i, "ids_crc32": zlib.crc32(np.full(size, i, "<u4").tobytes())} for i in range(3)]
+    assert max(held) < size
+
+
 def test_empty_corpus(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(table(spark, []), path, token_files.read_tokenizer(), end_id=2)

@@ -65,27 +65,34 @@ class Vocabulary:
         ends = np.cumsum([len(x) for x in pieces.values()])
         starts = np.concatenate([[0], ends[:-1]])
         self.longest = int((ends - starts).max())
-        keys = Sequence(mix(points)).stretch(starts, ends)
+        sequence = Sequence(mix(points))
+        keys = sequence.stretch(starts, ends)
         order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(normal)[order]
+        self.keys, self.ids = keys[order], np.array(normal, np.int32)[order]
         #: Place of the first key with given leading bits, and how many share their bits at most.
         leading = self.keys >> np.uint64(64 - _SEEN_BITS)
         self.first = np.full(1 << _SEEN_BITS, -1, np.int32)
         self.first[leading[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
         self.shared = int(np.bincount(leading.astype(np.int64)).max())
+        #: What a stretch whose key has given leading bits may be: a piece (1), the beginning of a longer one (2).
+        self.may_be = (self.first >= 0).astype(np.uint8)
+        for n in range(1, self.longest):
+            start = starts[ends - starts > n]
+            self.may_be[sequence.stretch(start, start + n) >> np.uint64(64 - _SEEN_BITS)] |= 2
         #: Characters that only occur as pieces of their own, next to which a word can be cut.
         self.single = np.ones(0x110000, bool)
         self.single[_points("".join(x for x in pieces.values() if len(x) > 1)).astype(np.int64)] = False
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys belong to pieces, and the ids of these."""
-        place = self.first[keys >> np.uint64(64 - _SEEN_BITS)]
-        some = np.flatnonzero(place >= 0)
-        place, wanted = place[some], keys[some]
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the keys belong to pieces, the ids of these, and which keys may begin a longer piece."""
+        leading = (keys >> np.uint64(64 - _SEEN_BITS)).view(np.int64)
+        may_be = self.may_be[leading]
+        some = np.flatnonzero(may_be & 1)
+        place, wanted = self.first[leading[some]], keys[some]
         for _ in range(self.shared - 1):
             place = np.where((self.keys[place] != wanted) & (place + 1 < len(self.keys)), place + 1, place)
         known = self.keys[place] == wanted
-        return some[known], self.ids[place[known]]
+        return some[known], self.ids[place[known]], np.flatnonzero(may_be & 2)
 
     def spell(self, pieces: pa.ListArray) -> list[str]:
         """The texts that lists of pieces spell; the blank put before each text is left out."""
@@ -149,8 +156,9 @@ class Lattice:
             active = active[self.left[active] >= n]
             if not len(active):
                 break
-            known, ids = vocabulary.find(sequence.stretch(active, active + n))
+            known, ids, longer = vocabulary.find(sequence.stretch(active, active + n))
             add(active[known], n, ids)
+            active = active[longer]
             if n == 1:
                 # Characters without a piece are spelled in bytes. One byte is a piece of its own; for
                 # several, the step holds the code point instead, as a negative number.
@@ -164,32 +172,45 @@ class Lattice:
         order[self.edges[begin] + np.concatenate(rank)] = np.arange(len(begin))
         begin, self.length, self.piece = begin[order], np.concatenate(length)[order], np.concatenate(piece)[order]
         self.end = begin + self.length
-        points_spelled = -1 - self.piece
-        n_bytes = 1 + (points_spelled > 0x7F) + (points_spelled > 0x7FF) + (points_spelled > 0xFFFF)
-        weight = np.where(self.piece >= 0, vocabulary.weight[np.maximum(self.piece, 0)], vocabulary.byte_weight * n_bytes)
-        total, chance = np.zeros(nodes), np.zeros(len(begin))
-        # Short integers are sorted by counting.
-        left = self.left[begin].astype(np.uint16 if self.left.max(initial=0) < 1 << 16 else np.int64)
-        by_left = np.argsort(left, kind="stable")
-        levels = np.searchsorted(left[by_left], np.arange(1, self.left.max(initial=0) + 2))
+        weight = vocabulary.weight.take(self.piece, mode="clip")
+        spelled = np.flatnonzero(self.piece < 0)
+        code = -1 - self.piece[spelled]
+        weight[spelled] = vocabulary.byte_weight * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
+        # Nodes in order of the distance to their word's end, and their steps in the same order. Short
+        # integers are sorted by counting.
+        longest = int(self.left.max(initial=0))
+        by_left = np.argsort(self.left.astype(np.uint16 if longest < 1 << 16 else np.int64), kind="stable")
+        by_left = by_left[len(self.left) - len(inside) :]
+        count = steps[by_left]
+        cut = np.concatenate([[0], np.cumsum(count)])
+        edge = np.repeat(self.edges[by_left] - cut[:-1], count) + np.arange(len(begin))
+        value, end, total = weight[edge], self.end[edge], np.zeros(nodes)
+        levels = np.concatenate([[0], np.cumsum(np.bincount(self.left, minlength=longest + 1)[1:])])
         for low, high in zip(levels[:-1], levels[1:], strict=True):
-            edge = by_left[low:high]
-            if len(edge):
-                value = weight[edge] + total[self.end[edge]]
-                cut = np.flatnonzero(np.diff(begin[edge], prepend=-1))
-                node = begin[edge[cut]]
-                most = np.maximum.reduceat(value, cut)
-                count = np.diff(np.append(cut, len(edge)))
-                total[node] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, count)), cut))
-                chance[edge] = value - np.repeat(total[node], count)
-        self.log_chance = chance
-        self.sums = np.concatenate([[0.0], np.cumsum(np.exp(chance))])
+            if low < high:
+                part = slice(cut[low], cut[high])
+                value[part] += total[end[part]]
+                first = cut[low:high] - cut[low]
+                most = np.maximum.reduceat(value[part], first)
+                sums = most + np.log(np.add.reduceat(np.exp(value[part] - np.repeat(most, count[low:high])), first))
+                total[by_left[low:high]] = sums
+                value[part] -= np.repeat(sums, count[low:high])
+        self.log_chance = np.empty(len(begin))
+        self.log_chance[edge] = value
+        self.sums = np.concatenate([[0.0], np.cumsum(np.exp(self.log_chance))])
 
     def step(self, node: np.ndarray, u: np.ndarray) -> np.ndarray:
         """A random edge out of each node."""
         low, high = self.edges[node], self.edges[node + 1]
         target = self.sums[low] + u * (self.sums[high] - self.sums[low])
-        return np.clip(np.searchsorted(self.sums, target, "right") - 1, low, high - 1)
+        # Most nodes have few edges, so going through them takes less than a search in all sums.
+        edge, last = low, high - 1
+        behind = np.flatnonzero((self.sums[low + 1] <= target) & (low < last))
+        while len(behind):
+            edge[behind] += 1
+            now = edge[behind]
+            behind = behind[(self.sums[now + 1] <= target[behind]) & (now < last[behind])]
+        return edge
 
     def others(self, node: int, taken: list[tuple[int, ...]], depth: int = 0, memo: dict | None = None) -> tuple[float, list]:
         """Probability of all paths from a node but those taken, in total and by first edge.
@@ -203,9 +224,10 @@ class Lattice:
         if key not in memo:
             edges = []
             if all(len(x) > depth for x in taken):
-                for edge in range(int(self.edges[node]), int(self.edges[node + 1])):
-                    through = [x for x in taken if x[depth] == edge + 1]
-                    chance = math.exp(self.log_chance[edge])
+                low, high = self.edges[node : node + 2].tolist()
+                next_edges = {x[depth] - 1 for x in taken}
+                for edge, chance in enumerate(map(math.exp, self.log_chance[low:high].tolist()), low):
+                    through = [x for x in taken if x[depth] == edge + 1] if edge in next_edges else []
                     edges.append((edge, chance * self.others(int(self.end[edge]), through, depth + 1, memo)[0] if through else chance, through))
             memo[key] = sum(x[1] for x in edges), edges
         return memo[key]
@@ -313,6 +335,7 @@ def sample_paths(batch: Batch, k: int) -> list[list[tuple[np.ndarray, float, flo
     paths: list[np.ndarray] = []
     # A region: perturbed value, the path it leaves, the word where, and that word's segmentations taken.
     opened = {t: (first[t], None, int(batch.first_word[t]), []) for t in range(texts)}
+    chances = np.concatenate([[0.0], batch.lattice.log_chance])
     for sample in range(k):
         path = np.zeros(len(batch.points), np.int32)
         fresh, others = np.zeros(len(batch.words), bool), {}
@@ -327,39 +350,51 @@ def sample_paths(batch: Batch, k: int) -> list[list[tuple[np.ndarray, float, flo
         # Equal words one after the other, so that their lattice stays in cache.
         batch.draw(path, batch.by_kind[fresh[batch.by_kind]], sample)
         paths.append(path)
-        each = np.where(path > 0, batch.lattice.log_chance[path - 1], 0.0)
+        each = chances[path]
         by_word = np.minimum(np.add.reduceat(each, batch.words), 0.0) if len(batch.words) else each
         with np.errstate(divide="ignore"):
             other = np.log(-np.expm1(by_word))
         # Rounding hides alternatives this rare, so their probability is summed up anew. Only one path of a
         # word can leave so little to the others.
-        rare = np.flatnonzero(other < -25)
+        limit, searched = np.zeros(texts), np.zeros(texts, bool)
+        limit[list(opened)], searched[list(opened)] = [x[0] for x in opened.values()], True
+        rare = np.flatnonzero((other < -25) & searched[batch.text_of_word])
         _, example, same = np.unique(batch.kind[rare], return_index=True, return_inverse=True)
         rest = [batch.others_than(path, word) for word in rare[example].tolist()]
         other[rare] = np.array([math.log(x) if x > 0 else -np.inf for x in rest])[same]
+        # Log-probability of each text's path up to each word.
+        until, before = np.zeros(len(by_word)), np.zeros(len(by_word))
+        for t in opened:
+            np.cumsum(by_word[batch.first_word[t] : batch.first_word[t + 1]], out=until[batch.first_word[t] : batch.first_word[t + 1]])
+        before[1:] = until[:-1]
+        before[batch.first_word[:-1]] = 0
         noise = _state(batch.keys[batch.text_of_word], batch.words - batch.begin[batch.text_of_word], sample, 1 << 42)
-        for t, (value, base, word, taken) in opened.items():
-            low, high = batch.first_word[t], batch.first_word[t + 1]
-            sums = np.concatenate([[0.0], np.cumsum(by_word[low:high])])
-            found[t].append((sample, sums[-1], value))
-            mass = sums[:-1] + other[low:high]
-            if base is None:
-                begin = 0
+        values = _shifted(limit[batch.text_of_word], before + other, _uniform(noise))
+        # What is left of the regions opened, at the word where they leave their path.
+        left = [(t, word, taken) for t, (_, base, word, taken) in opened.items() if base is not None]
+        rest = np.array([batch.lattice.others(int(batch.lattice.first[batch.kind[word]]), taken)[0] for _, word, taken in left])
+        left, rest = [x for x, more in zip(left, rest > 0, strict=True) if more], rest[rest > 0]
+        if left:
+            at, words = np.array([x[0] for x in left]), np.array([x[1] for x in left])
+            noise = _state(batch.keys[at], words - batch.first_word[at], sample, 1 << 41)
+            mine = _shifted(limit[at], before[words] + np.log(rest), _uniform(noise))
+            for value, (t, word, taken) in zip(mine.tolist(), left, strict=True):
+                heapq.heappush(queues[t], (-value, sample, word, taken))
+        wanted = k - sample
+        for t, (value, base, word, _) in opened.items():
+            high = int(batch.first_word[t + 1])
+            found[t].append((sample, until[high - 1], value))
+            low = int(batch.first_word[t]) if base is None else word + 1
+            # Masses fall off fast; only the best of the new regions can ever be opened.
+            mine = values[low:high]
+            if wanted == 1:
+                best = [int(mine.argmax())] if low < high else []
             else:
-                begin = word - low + 1
-                rest, _ = batch.lattice.others(int(batch.lattice.first[batch.kind[word]]), taken)
-                if rest > 0:
-                    mine = _shifted(value, sums[word - low] + np.log(rest), _uniform(_state(batch.keys[t], word - low, sample, 1 << 41)))
-                    heapq.heappush(queues[t], (-float(mine[0]), sample, word, taken))
-            # Masses fall off fast; only the best k of the new regions can ever be opened.
-            values = _shifted(value, mass[begin:], _uniform(noise[low + begin : high]))
-            best = np.argsort(-values)[: k - sample] if len(values) <= 4 * k else np.argpartition(-values, k)[: k]
+                best = np.argpartition(-mine, wanted)[:wanted].tolist() if len(mine) > wanted else range(len(mine))
             for i in best:
-                if np.isfinite(values[i]):
-                    at = int(low + begin + i)
-                    own = [batch.word_path(path, at)]
-                    if batch.lattice.others(int(batch.lattice.first[batch.kind[at]]), own)[0] > 0:
-                        heapq.heappush(queues[t], (-float(values[i]), sample, at, own))
+                # A word without another segmentation has no finite value.
+                if math.isfinite(mine[i]):
+                    heapq.heappush(queues[t], (-float(mine[i]), sample, low + i, [batch.word_path(path, low + i)]))
         opened = {}
         for t in range(texts):
             if queues[t] and len(found[t]) == sample + 1:

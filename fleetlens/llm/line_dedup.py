@@ -46,22 +46,33 @@ def _texts(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def rarity_ranks(texts: DataFrame) -> Column:
-    """The rank of each hash class of words, the rarest first, as a constant array of CLASSES numbers."""
+def _signed(x: int) -> int:
+    """A 64-bit pattern as a long."""
+    return x - (1 << 64) if x >> 63 else x
+
+
+def rarity_masks(texts: DataFrame) -> Column:
+    """What turns a word's hash into its code by exclusive or, for each hash class, as a constant array of CLASSES numbers.
+
+    It puts the rank of the class, the rarest first, in the place of the class. The highest bit is
+    flipped, because longs sort by sign.
+    """
     words = texts.select(F.explode(line_words(F.col("text"))).alias("word"))
     counts = dict(words.groupBy(_class(F.xxhash64("word"))).count().collect())
     rank = dict(zip(sorted(range(CLASSES), key=lambda x: (counts.get(x, 0), x)), range(CLASSES), strict=True))
-    return F.split(F.lit(" ".join(str(rank[x]) for x in range(CLASSES))), " ").cast("array<long>")
+    masks = (_signed((rank[x] ^ x ^ CLASSES // 2) << 49) for x in range(CLASSES))
+    return F.split(F.lit(" ".join(map(str, masks))), " ").cast("array<long>")
 
 
-def _signed_lines(texts: DataFrame, ranks: Column, threshold: float) -> DataFrame:
+def _signed_lines(texts: DataFrame, masks: Column, threshold: float) -> DataFrame:
     """Each line with words: its place, number of distinct words, hash of the set, bitmap, and prefix.
 
     A word's code is its rarity, then its hash, so that codes sort from rare to frequent. A line too
     short to be similar to another set of words has no prefix.
     """
-    hashes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
-    codes = F.transform(hashes, lambda x: F.shiftleft(F.get(ranks, _class(x)), 48).bitwiseOR(x.bitwiseAND(F.lit((1 << 48) - 1))))
+    hashes = F.array_distinct(F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word)))
+    # Arrays that cannot hold nulls sort much faster.
+    codes = F.transform(hashes, lambda x: x.bitwiseXOR(F.coalesce(F.get(masks, _class(x)), F.lit(0))))
     n = F.size("codes")
     prefix = F.slice("codes", 1, n - F.ceil(n * threshold - 1e-9).cast("int") + 1)
     prefix = F.when(n >= (n + 1) * threshold - 1e-9, prefix).when(n - 1 >= n * threshold - 1e-9, prefix)
@@ -71,14 +82,14 @@ def _signed_lines(texts: DataFrame, ranks: Column, threshold: float) -> DataFram
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select(
             F.struct("doc_id", "row", "line_no").alias("at"),
-            F.sort_array(F.array_distinct(codes)).alias("codes"),
+            F.sort_array(codes).alias("codes"),
         )
         .select(
             "at",
             n.alias("n"),
             F.xxhash64("codes").alias("words"),
             bit.alias("bits"),
-            F.transform(prefix, lambda x: F.shiftrightunsigned(x, 32).cast("int")).alias("prefix"),
+            F.transform(prefix, lambda x: F.shiftright(x, 32).cast("int")).alias("prefix"),
         )
     )
 
@@ -128,7 +139,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 def repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """(doc_id, row, removed) with the numbers of the lines that repeat an earlier line."""
-    lines = stored(_signed_lines(texts, rarity_ranks(texts), threshold), "lines")
+    lines = stored(_signed_lines(texts, rarity_masks(texts), threshold), "lines")
     firsts = [F.first(name).alias(name) for name in ("bits", "prefix")]
     sets = stored(lines.groupBy("words", "n").agg(F.min("at").alias("first"), F.count("*").alias("copies"), *firsts), "sets")
     copied = sets.where("copies > 1").select("words", "n", "first")

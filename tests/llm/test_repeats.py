@@ -173,6 +173,16 @@ def test_later_similar_lines_go(spark):
     assert {r.doc_id: r.text for r in whole.collect()} == {k: x for k, x in expected.items() if words(x)}
 
 
+def test_word_codes_sort_from_rare_to_frequent(spark):
+    text = " ".join(f"w{i}" for i in range(30) for _ in range(i + 1))
+    masks = line_dedup.rarity_masks(spark.createDataFrame([(text,)], "text string"))
+    hashed = F.xxhash64("word")
+    code = hashed.bitwiseXOR(F.get(masks, line_dedup._class(hashed)))
+    # The last word is in no text and so the rarest.
+    found = spark.createDataFrame([(f"w{i}",) for i in range(31)], "word string").orderBy(code)
+    assert [r.word for r in found.collect()] == ["w30", *(f"w{i}" for i in range(30))]
+
+
 @pytest.mark.parametrize(
     "operator",
     [
